@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridcast.operators.keys import merge_newest, newest_per_key
+from gridcast.operators.keys import merge_newest, newest_per_key, upsert
 from gridcast.session import checkpoint_root
 from gridcast.sources.tables import exists, read_parquet
 
@@ -55,28 +55,42 @@ def merge_into_day_table(
     batch: DataFrame,
     schema: StructType,
     keys: Sequence[str] = ("region", "ts"),
-    order: Sequence[str] = ("received_at", "reading_id"),
+    order: Sequence[str] | None = ("received_at", "reading_id"),
+    ts: str = "ts",
 ) -> None:
-    """Newest-wins merge of ``batch`` into the day-partitioned table at ``path``.
+    """Merge ``batch`` into the day-partitioned table at ``path``.
 
-    Only the days present in the batch are read and rewritten. Merging the
-    same batch again, or batches in another order, gives the same table.
+    With ``order`` the merge is newest-wins (per key the row greatest by
+    ``order`` over both sides), so merging the same batch again, or batches in
+    another order, gives the same table. With ``order=None`` it is an upsert:
+    the batch row replaces the stored row, NULLs included. Only the days
+    present in the batch are read and rewritten.
     """
     checkpoint_root(spark)
-    rows = batch.select(*schema.fieldNames()).withColumn(DAY, day_of())
+    rows = batch.select(*schema.fieldNames()).withColumn(DAY, day_of(ts))
     if not exists(path):
-        first = newest_per_key(rows, keys, order, out=rows.columns)
-        write_table(first, path, [DAY])
+        first = newest_per_key(rows, keys, order, out=rows.columns) if order else rows
+        write_table(first.repartition(DAY), path, [DAY])
         return
     days = [r[0] for r in rows.select(DAY).distinct().collect()]
     if not days:
         return
     stored = read_parquet(spark, path, with_partition(schema)).where(F.col(DAY).isin(days))
-    merged = merge_newest(stored, rows, keys, order).checkpoint()
+    merged = merge_newest(stored, rows, keys, order) if order else upsert(stored, rows, keys)
+    overwrite_partitions(merged.checkpoint(), path, DAY)
+
+
+def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
+    """Replace the partitions present in ``df``; other partitions stay."""
     (
-        merged.repartition(DAY)
+        df.repartition(part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
+        .partitionBy(part)
         .parquet(path)
     )
+
+
+def copy_as_day_table(df: DataFrame, path: str, ts: str = "ts") -> None:
+    """Write a table once as a day-partitioned copy (the starting state of a run)."""
+    write_table(df.withColumn(DAY, day_of(ts)).repartition(DAY), path, [DAY])
