@@ -28,7 +28,7 @@ FOREST_PARAMS = dict(
     subsamplingRate=1.0,
     seed=20240229,
 )
-FIT_THREADS = 8
+FIT_THREADS = 16
 
 
 def complete_rows(df: DataFrame, label: str = "load", predictors: Sequence[str] = PREDICTORS) -> DataFrame:

@@ -17,7 +17,7 @@ from gridcast.functions.window import latest_micros
 from gridcast.operators.align import impute_seasonal
 from gridcast.operators.forest import complete_rows
 from gridcast.plans.feeds import demand_feed_merge, weather_feed_merge
-from gridcast.plans.grid import dense_grid, features_of, window_inputs
+from gridcast.plans.grid import GRID_SQL, STANDARD_WINDOW_SQL, dense_grid, features_of, window_inputs
 from gridcast.plans.tick import ForecastState, TickResult, log_frame, lookup_models, open_state, run_tick
 from gridcast.session import use_utc
 from gridcast.sources.tables import read_table
@@ -148,3 +148,44 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.abs(diff)).alias("max_abs_revision"),
         F.avg(diff).alias("mean_revision"),
     )
+
+
+# ---- SQL of the same jobs ---------------------------------------------------
+
+TRAINING_SET_SPLIT_SQL = f"""
+WITH {GRID_SQL.strip()},
+c AS (
+  SELECT *, ts < (SELECT score_start FROM win) AS hist,
+    load IS NOT NULL AND temperature IS NOT NULL AND lag24 IS NOT NULL AND lag25 IS NOT NULL
+    AND lag26 IS NOT NULL AND lag27 IS NOT NULL AND lag28 IS NOT NULL AND lag31 IS NOT NULL
+    AND lag36 IS NOT NULL AND lag40 IS NOT NULL AND lag48 IS NOT NULL AND lag72 IS NOT NULL
+    AND lag96 IS NOT NULL AS complete
+  FROM features
+)
+SELECT region, count(*) FILTER (WHERE hist AND complete) AS n_train,
+       count(*) FILTER (WHERE hist AND NOT complete) AS n_dropped,
+       count(*) FILTER (WHERE NOT hist) AS n_score,
+       min(load) FILTER (WHERE hist AND complete) AS label_min,
+       max(load) FILTER (WHERE hist AND complete) AS label_max
+FROM c GROUP BY region
+"""
+
+IMPUTED_LABEL_SHARE_SQL = f"""
+WITH {GRID_SQL.strip()},
+h AS (SELECT * FROM filled WHERE ts < (SELECT score_start FROM win))
+SELECT region, count(*) AS n_history,
+       count(*) FILTER (WHERE load_source = 'observed') AS n_observed,
+       count(*) FILTER (WHERE load_source = 'day_before') AS n_day_before,
+       count(*) FILTER (WHERE load_source = 'mean') AS n_mean,
+       count(*) FILTER (WHERE load_source = 'none') AS n_none,
+       (count(*) FILTER (WHERE load_source = 'day_before') + count(*) FILTER (WHERE load_source = 'mean'))
+         / count(*) AS share_filled
+FROM h GROUP BY region
+"""
+
+MODEL_VERSION_LOOKUP_SQL = f"""
+WITH {STANDARD_WINDOW_SQL},
+m AS (SELECT region, timezone('UTC', start_time) AS start_time, model_path FROM model_registry)
+SELECT r.region, w.score_start AS start_time, m.model_path, m.model_path IS NOT NULL AS found
+FROM regions r CROSS JOIN win w LEFT JOIN m ON m.region = r.region AND m.start_time = w.score_start
+"""

@@ -207,3 +207,53 @@ keyed AS (
 SELECT t.region, t.ts, s.load, s.ts AS profile_ts
 FROM keyed t JOIN seed s ON t.region = s.region AND t.k = strftime(s.ts, '%m-%d %H:%M:%S')
 """
+
+_JUDGED_WEATHER = r"""
+j AS (
+  SELECT line_id, string_split(t, chr(9)) AS f FROM (
+    SELECT line_id, regexp_replace(line, '\r$', '') AS t FROM seed_lines WHERE file_name = 'weather_history.tsv'
+  ) WHERE t <> ''
+),
+p AS (
+  SELECT line_id, f, len(f) = 4
+     AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+     AND try_strptime(f[1], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+     AND (f[3] = '' OR regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?'))
+     AND regexp_full_match(f[4], '[+-]?[0-9]+') AS ok
+  FROM j
+),
+wgood AS (
+  SELECT line_id, strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts, f[2] AS region,
+         CASE WHEN f[3] = '' THEN NULL ELSE CAST(f[3] AS DOUBLE) END AS temperature, CAST(f[4] AS INTEGER) AS flag
+  FROM p WHERE coalesce(ok, false)
+)"""
+
+WEATHER_SEED_PARSE_SQL = f"""
+WITH {_JUDGED_WEATHER.strip()},
+k AS (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM wgood)
+SELECT ts, region, temperature, flag, line_id FROM k WHERE n = 1
+"""
+
+SEED_KEY_VIOLATIONS_SQL = f"""
+WITH {_JUDGED_LOAD.strip()},
+{_JUDGED_WEATHER.strip().replace("j AS (", "wj AS (", 1).replace("FROM j", "FROM wj").replace("p AS (", "wp AS (", 1).replace("FROM p WHERE", "FROM wp WHERE")}
+SELECT 'load_history.tsv' AS file_name, ts, region, count(*) AS n_lines, min(line_id) AS first_line_id,
+       max(line_id) AS last_line_id FROM good GROUP BY ts, region HAVING count(*) >= 2
+UNION ALL
+SELECT 'weather_history.tsv', ts, region, count(*), min(line_id), max(line_id)
+FROM wgood GROUP BY ts, region HAVING count(*) >= 2
+"""
+
+SEED_REBASE_OFFSETS_SQL = f"""
+WITH {_JUDGED_LOAD.strip()},
+{_JUDGED_WEATHER.strip().replace("j AS (", "wj AS (", 1).replace("FROM j", "FROM wj").replace("p AS (", "wp AS (", 1).replace("FROM p WHERE", "FROM wp WHERE")},
+ls AS (SELECT ts, region FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM good) WHERE n = 1),
+ws AS (SELECT ts, region FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM wgood) WHERE n = 1)
+SELECT 'load' AS seed, max(ts) AS latest_seed_ts, TIMESTAMP '2025-12-01 00:00:00' AS target_ts,
+       CAST(floor((epoch_us(TIMESTAMP '2025-12-01 00:00:00') - epoch_us(max(ts))) / 60000000) AS BIGINT) AS offset_minutes,
+       count(DISTINCT region) AS n_regions FROM ls
+UNION ALL
+SELECT 'weather', max(ts), TIMESTAMP '2025-12-01 06:00:00',
+       CAST(floor((epoch_us(TIMESTAMP '2025-12-01 06:00:00') - epoch_us(max(ts))) / 60000000) AS BIGINT),
+       count(DISTINCT region) FROM ws
+"""
