@@ -13,6 +13,7 @@ Parquet folders under one run folder, plus the stored models.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,15 @@ def open_state(spark: SparkSession, data_dir: str, label: str) -> ForecastState:
     return state
 
 
+def empty_state(spark: SparkSession, label: str) -> ForecastState:
+    """A fresh state folder with an empty registry, forecast table and run log."""
+    state = ForecastState.under(new_run_folder(spark, label))
+    copy_as_day_table(spark.createDataFrame([], schemas.MODEL_REGISTRY), state.registry, ts="start_time")
+    copy_as_day_table(spark.createDataFrame([], schemas.PUBLISHED_FORECASTS), state.forecasts)
+    copy_as_day_table(spark.createDataFrame([], schemas.RUN_LOG), state.run_log)
+    return state
+
+
 @dataclass
 class TickResult:
     window: ForecastWindow
@@ -224,7 +234,8 @@ def score_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
     scored = predict_regions(paths, horizon)
     if scored is None:
         return
-    out = f"{state.root}/predictions/start={from_micros(w.score_start_us).strftime('%Y%m%dT%H%M%S')}"
+    start = from_micros(w.score_start_us).strftime("%Y%m%dT%H%M%S")
+    out = f"{state.root}/predictions/{start}-{uuid.uuid4().hex[:12]}"
     write_table(scored, out)
     result.predictions = read_parquet(spark, out, PREDICTIONS)
     result.scored = [r for r in result.trained if r in paths]
