@@ -24,7 +24,7 @@ from gridcast.functions.timecols import micros_lit
 from gridcast.functions.window import ForecastWindow, forecast_window, from_micros
 from gridcast.operators.align import conflicting_regions
 from gridcast.operators.forest import complete_rows, predict_regions, train_forests, training_summary
-from gridcast.operators.keys import assert_unique, bounded_broadcast
+from gridcast.operators.keys import assert_unique
 from gridcast.plans.grid import WindowInputs, features_of, inputs_from
 from gridcast.plans.store import (
     DAY,
@@ -175,14 +175,13 @@ def train_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
     w = result.window
     if not result.built:
         return
-    stored = state.read_features(spark)
-    built = bounded_broadcast(spark.createDataFrame([(r,) for r in result.built], "region string"))
-    train = complete_rows(stored.join(built, "region", "left_semi").where(F.col("ts") < w.score_start()))
-    summary = training_summary(train).checkpoint()
+    history = state.read_features(spark).where(F.col("ts") < w.score_start())
+    train = complete_rows(history)
+    summary = training_summary(train.where(F.col("region").isin(result.built))).checkpoint()
     counts = {r["region"]: r["n_train_rows"] for r in summary.collect()}
     trainable = [r for r in result.built if counts.get(r, 0) > 0]
     outcomes = train_forests(
-        lambda r: train.where(F.col("region") == r).select("ts", "load", *schemas.PREDICTORS),
+        lambda r: complete_rows(history.where(F.col("region") == r)).select("ts", "load", *schemas.PREDICTORS),
         trainable,
         lambda r: model_path(state, r, w),
     )
