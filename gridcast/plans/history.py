@@ -17,7 +17,13 @@ from gridcast.operators.history import (
     target_slots,
     with_jitter,
 )
-from gridcast.plans.feeds import current_demand, demand_feed_merge, weather_feed_merge
+from gridcast.plans.feeds import (
+    CURRENT_DEMAND_SQL,
+    CURRENT_TEMPERATURE_SQL,
+    current_demand,
+    demand_feed_merge,
+    weather_feed_merge,
+)
 from gridcast.plans.store import merge_into_day_table, read_day_table, write_table
 from gridcast.session import new_run_folder, use_utc
 from gridcast.sources.seeds import LOAD_SEED, WEATHER_SEED, parse_seed
@@ -257,3 +263,26 @@ SELECT 'weather', max(ts), TIMESTAMP '2025-12-01 06:00:00',
        CAST(floor((epoch_us(TIMESTAMP '2025-12-01 06:00:00') - epoch_us(max(ts))) / 60000000) AS BIGINT),
        count(DISTINCT region) FROM ws
 """
+
+DEMAND_HISTORY_BACKFILL_SQL = f"""
+WITH {_JUDGED_LOAD.strip()},
+cd AS ({CURRENT_DEMAND_SQL}),
+seed AS (SELECT ts, region, load FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM good) WHERE n = 1),
+off AS (SELECT TIMESTAMP '2025-12-01 00:00:00' - max(ts) AS o FROM seed),
+s AS (SELECT ts + o AS ts, region, load FROM seed, off)
+SELECT ts, region, load FROM cd ANTI JOIN s USING (ts, region)
+UNION ALL
+SELECT ts, region, load FROM s
+"""
+
+WEATHER_HISTORY_BACKFILL_SQL = f"""
+WITH {_JUDGED_WEATHER.strip()},
+ct AS ({CURRENT_TEMPERATURE_SQL}),
+seed AS (SELECT ts, region, temperature, flag
+         FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM wgood) WHERE n = 1),
+off AS (SELECT TIMESTAMP '2025-12-01 06:00:00' - max(ts) AS o FROM seed),
+s AS (SELECT ts + o AS ts, region, temperature, flag FROM seed, off)
+SELECT ts, region, temperature, flag FROM ct ANTI JOIN s USING (ts, region)
+UNION ALL
+SELECT ts, region, temperature, flag FROM s
+"""

@@ -53,6 +53,8 @@ CASES = {
     "seed_key_violations": (history.seed_key_violations, history.SEED_KEY_VIOLATIONS_SQL),
     "seed_rebase_offsets": (history.seed_rebase_offsets, history.SEED_REBASE_OFFSETS_SQL),
     "seasonal_profile_lookup": (history.seasonal_profile_lookup, history.SEASONAL_PROFILE_LOOKUP_SQL),
+    "demand_history_backfill": (history.demand_history_backfill, history.DEMAND_HISTORY_BACKFILL_SQL),
+    "weather_history_backfill": (history.weather_history_backfill, history.WEATHER_HISTORY_BACKFILL_SQL),
 }
 
 # The odd tables: nulls, repeated rows and repeated keys.
