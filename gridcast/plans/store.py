@@ -94,3 +94,27 @@ def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
 def copy_as_day_table(df: DataFrame, path: str, ts: str = "ts") -> None:
     """Write a table once as a day-partitioned copy (the starting state of a run)."""
     write_table(df.withColumn(DAY, day_of(ts)).repartition(DAY), path, [DAY])
+
+
+def partition_folder(spark: SparkSession, path: str, part: str, value: str) -> str:
+    """The folder of one value of a partition column, escaped as Spark writes it."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{path}/{part}={utils.escapePathName(value)}"
+
+
+def replace_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, part: str, values: Sequence[str], schema: StructType
+) -> None:
+    """Replace the partitions ``values`` of ``part`` with ``rows``.
+
+    Partitions holding new rows are overwritten dynamically; a listed value
+    without new rows is cleared explicitly (an empty overwrite of its folder),
+    since a dynamic overwrite only touches the partitions it writes.
+    """
+    overwrite_partitions(rows, path, part)
+    present = {r[0] for r in rows.select(part).distinct().collect()}
+    others = [f for f in schema.fieldNames() if f != part]
+    empty = spark.createDataFrame([], StructType([schema[f] for f in others]))
+    for value in values:
+        if value not in present:
+            empty.write.mode("overwrite").parquet(partition_folder(spark, path, part, value))

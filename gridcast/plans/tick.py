@@ -30,8 +30,8 @@ from gridcast.plans.store import (
     DAY,
     copy_as_day_table,
     merge_into_day_table,
-    overwrite_partitions,
     read_day_table,
+    replace_partitions,
     write_table,
 )
 from gridcast.session import checkpoint_root, new_run_folder
@@ -162,7 +162,10 @@ def build_step(spark: SparkSession, state: ForecastState, x: WindowInputs, resul
     if not result.built:
         return
     rows = features_of(x).withColumn("built_end", micros_lit(w.end_us))
-    overwrite_partitions(rows.select(*STORED_FEATURES.fieldNames()), state.features, "region")
+    written = f"{state.root}/built/{uuid.uuid4().hex[:12]}"
+    write_table(rows.select(*STORED_FEATURES.fieldNames()), written)
+    built = read_parquet(spark, written, STORED_FEATURES)
+    replace_partitions(spark, state.features, built, "region", result.built, STORED_FEATURES)
 
 
 def model_path(state: ForecastState, region: str, w: ForecastWindow) -> str:

@@ -256,3 +256,18 @@ def test_feature_plan_stays_in_the_jvm_and_partitions_windows(spark, odd_dir):
         if "windowspecdefinition(" in line:
             assert "windowspecdefinition(region" in line, line
     assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_replacing_regions_clears_an_empty_build(spark, tmp_path):
+    from gridcast.plans.store import replace_partitions
+
+    schema = schemas._schema(("region", schemas.STR), ("ts", schemas.TS), ("v", schemas.DBL))
+    path = str(tmp_path / "table")
+    first = spark.createDataFrame(
+        [("a", T(2024, 1, 1), 1.0), ("b", T(2024, 1, 1), 2.0), ("c d", T(2024, 1, 1), 3.0)], schema
+    )
+    replace_partitions(spark, path, first, "region", ["a", "b", "c d"], schema)
+    second = spark.createDataFrame([("a", T(2024, 1, 2), 10.0)], schema)
+    replace_partitions(spark, path, second, "region", ["a", "c d"], schema)
+    got = sorted((r["region"], r["v"]) for r in spark.read.schema(schema).parquet(path).collect())
+    assert got == [("a", 10.0), ("b", 2.0)]
