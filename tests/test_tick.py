@@ -94,3 +94,22 @@ def test_tick_rerun_and_failing_region(spark):
     b = sorted((r["region"], r["ts"], r["load"]) for r in second.predictions.collect())
     assert a == b
     assert state.read_registry(spark).count() == 6
+
+
+def test_failed_region_keeps_its_features(spark):
+    state = empty_state(spark, "replace-test")
+    cd, ct = tables(spark, AS_OF)
+    run_tick(spark, state, cd, ct, as_of_us=AS_OF - SLOT, through=1)
+    # A second temperature row in the last hour makes region 2 fail the next build.
+    extra = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 15, 12, 30), "2", 99.0)], "ts timestamp, region string, temperature double"
+    )
+    later = run_tick(spark, state, cd, ct.unionByName(extra), as_of_us=AS_OF, through=1)
+    assert later.built == ["1", "3"]
+    ends = state.read_features(spark).groupBy("region", "built_end").count().collect()
+    first_end = dt.datetime(2024, 1, 15, 12, 0)
+    second_end = dt.datetime(2024, 1, 15, 12, 15)
+    assert sorted((r["region"], r["built_end"], r["count"]) for r in ends) == [
+        ("1", second_end, 35065), ("2", first_end, 35065), ("3", second_end, 35065)
+    ]
+    assert [(r[0], r[2], r[4]) for r in later.log_rows if r[2] == "2"] == [(1, "2", -1)]
