@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (rows) that is broadcast to every task.
@@ -66,13 +66,16 @@ def newest_per_key(
 ) -> DataFrame:
     """One row per key: the row greatest by ``order`` (later arrival, ties to larger id).
 
-    Exact copies of a row collapse into one. Planned as one shuffle on the key
-    and a sort within it; a key is only ever a handful of reports, so a hot
-    region is spread over many keys.
+    Planned as an aggregation of ``max(struct(order, values))`` with a partial
+    aggregate before the shuffle, so exact copies and repeated reports of one
+    key collapse on the map side: a key that holds a large share of all rows
+    never lands whole in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    ranked = df.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") == 1).select(*(out or df.columns))
+    others = [c for c in df.columns if c not in keys and c not in order]
+    winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others]))
+    agg = df.groupBy(*keys).agg(winner.alias("_w"))
+    flat = agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in list(order) + others])
+    return flat.select(*(out or df.columns))
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

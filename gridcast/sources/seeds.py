@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.timecols import parse_timestamp_text
+from gridcast.operators.keys import bounded_broadcast
 
 LOAD_FILE = "load_history.tsv"
 WEATHER_FILE = "weather_history.tsv"
@@ -94,12 +95,18 @@ def parse_seed(lines: DataFrame, fmt: SeedFormat) -> tuple[DataFrame, DataFrame]
     """
     judged = judge_lines(lines, fmt)
     good = judged.where(F.col("well_formed"))
-    per_key = Window.partitionBy("ts", "region")
-    counted = good.withColumn("_n", F.count(F.lit(1)).over(per_key))
     value_cols = [fmt.value] + (["flag"] if fmt.with_flag else [])
-    seed = counted.where(F.col("_n") == 1).select("ts", "region", *value_cols, "line_id")
+    per_key = good.groupBy("ts", "region").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(c).alias(c) for c in value_cols],
+        F.max("line_id").alias("line_id"),
+    )
+    seed = per_key.where(F.col("_n") == 1).select("ts", "region", *value_cols, "line_id")
+    repeated = bounded_broadcast(per_key.where(F.col("_n") > 1).select("ts", "region"))
     quarantine = judged.where(~F.col("well_formed")).select("line_id", F.lit("malformed").alias("reason")).unionByName(
-        counted.where(F.col("_n") > 1).select("line_id", F.lit("duplicate_key").alias("reason"))
+        good.join(repeated, ["ts", "region"], "left_semi").select(
+            "line_id", F.lit("duplicate_key").alias("reason")
+        )
     )
     return seed, quarantine
 
