@@ -16,9 +16,10 @@ instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -111,8 +112,9 @@ def replace_partitions(
     without new rows is cleared explicitly (an empty overwrite of its folder),
     since a dynamic overwrite only touches the partitions it writes.
     """
-    overwrite_partitions(rows, path, part)
-    present = {r[0] for r in rows.select(part).distinct().collect()}
+    seen = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
+    overwrite_partitions(rows.observe(seen, F.collect_set(part).alias("values")), path, part)
+    present = set(seen.get["values"] or [])
     others = [f for f in schema.fieldNames() if f != part]
     empty = spark.createDataFrame([], StructType([schema[f] for f in others]))
     for value in values:

@@ -162,10 +162,9 @@ def build_step(spark: SparkSession, state: ForecastState, x: WindowInputs, resul
     if not result.built:
         return
     rows = features_of(x).withColumn("built_end", micros_lit(w.end_us))
-    written = f"{state.root}/built/{uuid.uuid4().hex[:12]}"
-    write_table(rows.select(*STORED_FEATURES.fieldNames()), written)
-    built = read_parquet(spark, written, STORED_FEATURES)
-    replace_partitions(spark, state.features, built, "region", result.built, STORED_FEATURES)
+    replace_partitions(
+        spark, state.features, rows.select(*STORED_FEATURES.fieldNames()), "region", result.built, STORED_FEATURES
+    )
 
 
 def model_path(state: ForecastState, region: str, w: ForecastWindow) -> str:
