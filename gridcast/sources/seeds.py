@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.timecols import parse_timestamp_text
-from gridcast.operators.keys import bounded_broadcast
 
 LOAD_FILE = "load_history.tsv"
 WEATHER_FILE = "weather_history.tsv"
@@ -102,7 +101,8 @@ def parse_seed(lines: DataFrame, fmt: SeedFormat) -> tuple[DataFrame, DataFrame]
         F.max("line_id").alias("line_id"),
     )
     seed = per_key.where(F.col("_n") == 1).select("ts", "region", *value_cols, "line_id")
-    repeated = bounded_broadcast(per_key.where(F.col("_n") > 1).select("ts", "region"))
+    # Adaptive execution picks a broadcast for this semi join when the repeated keys are few.
+    repeated = per_key.where(F.col("_n") > 1).select("ts", "region")
     quarantine = judged.where(~F.col("well_formed")).select("line_id", F.lit("malformed").alias("reason")).unionByName(
         good.join(repeated, ["ts", "region"], "left_semi").select(
             "line_id", F.lit("duplicate_key").alias("reason")
