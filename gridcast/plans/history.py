@@ -172,7 +172,7 @@ def load_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- SQL of the seed jobs --------------------------------------------------
 
-_JUDGED_LOAD = r"""
+_PARSED_LOAD_LINES = r"""
 j AS (
   SELECT line_id, t, string_split(t, chr(9)) AS f FROM (
     SELECT line_id, regexp_replace(line, '\r$', '') AS t FROM seed_lines WHERE file_name = 'load_history.tsv'
@@ -192,13 +192,13 @@ good AS (
 )"""
 
 LOAD_SEED_PARSE_SQL = f"""
-WITH {_JUDGED_LOAD.strip()},
+WITH {_PARSED_LOAD_LINES.strip()},
 k AS (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM good)
 SELECT ts, region, load, line_id FROM k WHERE n = 1
 """
 
 SEASONAL_PROFILE_LOOKUP_SQL = f"""
-WITH {_JUDGED_LOAD.strip()},
+WITH {_PARSED_LOAD_LINES.strip()},
 seed AS (SELECT ts, region, load FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM good) WHERE n = 1),
 targets AS (
   SELECT region, unnest(generate_series(TIMESTAMP '2028-02-27 00:00:00', TIMESTAMP '2028-02-29 23:45:00',
@@ -214,7 +214,7 @@ SELECT t.region, t.ts, s.load, s.ts AS profile_ts
 FROM keyed t JOIN seed s ON t.region = s.region AND t.k = strftime(s.ts, '%m-%d %H:%M:%S')
 """
 
-_JUDGED_WEATHER = r"""
+_PARSED_WEATHER_LINES = r"""
 j AS (
   SELECT line_id, string_split(t, chr(9)) AS f FROM (
     SELECT line_id, regexp_replace(line, '\r$', '') AS t FROM seed_lines WHERE file_name = 'weather_history.tsv'
@@ -235,14 +235,14 @@ wgood AS (
 )"""
 
 WEATHER_SEED_PARSE_SQL = f"""
-WITH {_JUDGED_WEATHER.strip()},
+WITH {_PARSED_WEATHER_LINES.strip()},
 k AS (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM wgood)
 SELECT ts, region, temperature, flag, line_id FROM k WHERE n = 1
 """
 
 SEED_KEY_VIOLATIONS_SQL = f"""
-WITH {_JUDGED_LOAD.strip()},
-{_JUDGED_WEATHER.strip().replace("j AS (", "wj AS (", 1).replace("FROM j", "FROM wj").replace("p AS (", "wp AS (", 1).replace("FROM p WHERE", "FROM wp WHERE")}
+WITH {_PARSED_LOAD_LINES.strip()},
+{_PARSED_WEATHER_LINES.strip().replace("j AS (", "wj AS (", 1).replace("FROM j", "FROM wj").replace("p AS (", "wp AS (", 1).replace("FROM p WHERE", "FROM wp WHERE")}
 SELECT 'load_history.tsv' AS file_name, ts, region, count(*) AS n_lines, min(line_id) AS first_line_id,
        max(line_id) AS last_line_id FROM good GROUP BY ts, region HAVING count(*) >= 2
 UNION ALL
@@ -251,8 +251,8 @@ FROM wgood GROUP BY ts, region HAVING count(*) >= 2
 """
 
 SEED_REBASE_OFFSETS_SQL = f"""
-WITH {_JUDGED_LOAD.strip()},
-{_JUDGED_WEATHER.strip().replace("j AS (", "wj AS (", 1).replace("FROM j", "FROM wj").replace("p AS (", "wp AS (", 1).replace("FROM p WHERE", "FROM wp WHERE")},
+WITH {_PARSED_LOAD_LINES.strip()},
+{_PARSED_WEATHER_LINES.strip().replace("j AS (", "wj AS (", 1).replace("FROM j", "FROM wj").replace("p AS (", "wp AS (", 1).replace("FROM p WHERE", "FROM wp WHERE")},
 ls AS (SELECT ts, region FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM good) WHERE n = 1),
 ws AS (SELECT ts, region FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM wgood) WHERE n = 1)
 SELECT 'load' AS seed, max(ts) AS latest_seed_ts, TIMESTAMP '2025-12-01 00:00:00' AS target_ts,
@@ -265,7 +265,7 @@ SELECT 'weather', max(ts), TIMESTAMP '2025-12-01 06:00:00',
 """
 
 DEMAND_HISTORY_BACKFILL_SQL = f"""
-WITH {_JUDGED_LOAD.strip()},
+WITH {_PARSED_LOAD_LINES.strip()},
 cd AS ({CURRENT_DEMAND_SQL}),
 seed AS (SELECT ts, region, load FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM good) WHERE n = 1),
 off AS (SELECT TIMESTAMP '2025-12-01 00:00:00' - max(ts) AS o FROM seed),
@@ -276,7 +276,7 @@ SELECT ts, region, load FROM s
 """
 
 WEATHER_HISTORY_BACKFILL_SQL = f"""
-WITH {_JUDGED_WEATHER.strip()},
+WITH {_PARSED_WEATHER_LINES.strip()},
 ct AS ({CURRENT_TEMPERATURE_SQL}),
 seed AS (SELECT ts, region, temperature, flag
          FROM (SELECT *, count(*) OVER (PARTITION BY ts, region) AS n FROM wgood) WHERE n = 1),

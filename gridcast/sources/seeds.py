@@ -59,7 +59,7 @@ def _number(field: Column) -> tuple[Column, Column]:
     return (field == "") | number, F.when(number, field.cast("double"))
 
 
-def judge_lines(lines: DataFrame, fmt: SeedFormat) -> DataFrame:
+def classify_lines(lines: DataFrame, fmt: SeedFormat) -> DataFrame:
     """Parse every non-empty line of one file: line_id, ts, region, value[, flag], well_formed."""
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     own = lines.where(F.col("file_name") == fmt.file_name).select("line_id", text.alias("text"))
@@ -92,8 +92,8 @@ def parse_seed(lines: DataFrame, fmt: SeedFormat) -> tuple[DataFrame, DataFrame]
     Seed rows: ts, region, value[, flag], line_id, one per key. Quarantine:
     line_id, reason (``malformed`` or ``duplicate_key``).
     """
-    judged = judge_lines(lines, fmt)
-    good = judged.where(F.col("well_formed"))
+    classified = classify_lines(lines, fmt)
+    good = classified.where(F.col("well_formed"))
     value_cols = [fmt.value] + (["flag"] if fmt.with_flag else [])
     per_key = good.groupBy("ts", "region").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -103,7 +103,7 @@ def parse_seed(lines: DataFrame, fmt: SeedFormat) -> tuple[DataFrame, DataFrame]
     seed = per_key.where(F.col("_n") == 1).select("ts", "region", *value_cols, "line_id")
     # Adaptive execution picks a broadcast for this semi join when the repeated keys are few.
     repeated = per_key.where(F.col("_n") > 1).select("ts", "region")
-    quarantine = judged.where(~F.col("well_formed")).select("line_id", F.lit("malformed").alias("reason")).unionByName(
+    quarantine = classified.where(~F.col("well_formed")).select("line_id", F.lit("malformed").alias("reason")).unionByName(
         good.join(repeated, ["ts", "region"], "left_semi").select(
             "line_id", F.lit("duplicate_key").alias("reason")
         )
@@ -114,7 +114,7 @@ def parse_seed(lines: DataFrame, fmt: SeedFormat) -> tuple[DataFrame, DataFrame]
 def seed_key_violations(lines: DataFrame, fmt: SeedFormat) -> DataFrame:
     """Keys on two or more well-formed lines of one file: file_name, ts, region,
     n_lines, first_line_id, last_line_id."""
-    good = judge_lines(lines, fmt).where(F.col("well_formed"))
+    good = classify_lines(lines, fmt).where(F.col("well_formed"))
     return (
         good.groupBy("ts", "region")
         .agg(
