@@ -15,7 +15,9 @@ from gridcast.llm.tables import read_table, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return quality.judge(docs, read_table(spark, data_dir, "labels")).where("kept").select("doc.*")
+    judged = quality.judge(docs, read_table(spark, data_dir, "labels")).select("doc", "kept")
+    # Written first: a filter above the verdict would be pushed into its computation and repeat it.
+    return stored(judged, "verdicts").where("kept").select("doc.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
