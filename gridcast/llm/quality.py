@@ -23,8 +23,8 @@ MAX_FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-WHITE_SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+CAPITALS = "A-ZÀ-ÖØ-Þ"
 
 # Measure: its cutoffs, from strict to lenient.
 MEASURES = {
@@ -35,8 +35,9 @@ MEASURES = {
 }
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+def _count_of(text: Column, characters: str) -> Column:
+    """How many characters of a regular expression's class a text has."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
 
 
 def words_of(text: Column) -> Column:
@@ -53,9 +54,8 @@ def _counted(docs: DataFrame) -> DataFrame:
             "doc",
             words_of(text).alias("words"),
             F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-            F.length(_without(text, WHITE_SPACE_CHARACTERS)).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
-            F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
+            _count_of(text, SYMBOLS).alias("n_symbols"),
+            _count_of(text, CAPITALS).alias("n_capitals"),
         )
         .select(
             "doc",
@@ -63,7 +63,7 @@ def _counted(docs: DataFrame) -> DataFrame:
             F.size("words").cast("long").alias("n_words"),
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            "word_chars",
+            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             "n_symbols",
             "n_capitals",
         )
@@ -82,8 +82,9 @@ def _measures() -> Column:
 
 def _with_repeats(counted: DataFrame) -> DataFrame:
     """Adds n_repeat_words: words inside three-word windows that the text holds twice or more."""
+    # A text of fewer words has one window, which can't repeat.
     windows = F.transform(
-        F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: i < F.size("words") - 2),
+        F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))),
         lambda i: F.struct(
             F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at")
         ),
@@ -94,7 +95,7 @@ def _with_repeats(counted: DataFrame) -> DataFrame:
     )
     covered = F.flatten(F.transform("repeated", lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
     return (
-        counted.withColumn("windows", F.array_sort(windows))
+        counted.withColumn("windows", F.sort_array(windows))
         .drop("words")
         .withColumn("repeated", repeated)
         .drop("windows")
