@@ -80,8 +80,3 @@ def parse_timestamp_text(c: Column | str) -> Column:
 
 def hour_of_day(c: Column | str) -> Column:
     return F.hour(_col(c))
-
-
-def day_in_week(c: Column | str) -> Column:
-    """1 for Sunday to 7 for Saturday."""
-    return F.dayofweek(_col(c))

@@ -82,6 +82,10 @@ class ForecastWindow:
         }
 
 
+# The shortest of the load lags that the forests predict from.
+SMALLEST_LAG_MINUTES = 6 * 60
+
+
 def forecast_window(
     as_of_us: int,
     lookback_years: int = 1,
@@ -96,6 +100,8 @@ def forecast_window(
     score_end_us = end_us + horizon_minutes * MICROS_PER_MINUTE
     if horizon_minutes % step_minutes or score_end_us < score_start_us:
         raise ValueError("the horizon must be a positive whole number of slots")
+    if horizon_minutes > SMALLEST_LAG_MINUTES:
+        raise ValueError("the horizon must not exceed the smallest load lag, or lags would read forecast slots")
     return ForecastWindow(start_us, end_us, score_start_us, score_end_us, step_minutes)
 
 

@@ -28,7 +28,6 @@ FOREST_PARAMS = dict(
     subsamplingRate=1.0,
     seed=20240229,
 )
-FIT_THREADS = 16
 
 
 def complete_rows(df: DataFrame, label: str = "load", predictors: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -72,12 +71,12 @@ def train_forests(
     regions: Sequence[str],
     path_of,
     params: dict | None = None,
-    threads: int = FIT_THREADS,
+    threads: int = 1,
 ) -> list[FitOutcome]:
     """Fit a forest for each region; a failing fit is reported, not raised.
 
     ``train_rows_of(region)`` gives the region's complete training rows and
-    ``path_of(region)`` where its model goes.
+    ``path_of(region)`` where its model goes. ``threads`` fits run at once.
     """
 
     def one(region: str) -> FitOutcome:
@@ -86,7 +85,7 @@ def train_forests(
             fit_region(train_rows_of(region), path, params)
             return FitOutcome(region, path, None)
         except Exception as exc:
-            return FitOutcome(region, None, f"training failed: {type(exc).__name__}: {exc}"[:2000])
+            return FitOutcome(region, None, f"training failed: {type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         return list(pool.map(one, regions))
@@ -99,20 +98,21 @@ def predict_rows(model_path: str, rows: DataFrame) -> DataFrame:
     return scored.select("region", "ts", F.col("prediction").alias("load"))
 
 
-def predict_regions(paths: dict[str, str], rows: DataFrame, threads: int = FIT_THREADS) -> DataFrame | None:
-    """Score each region's rows with its own stored forest, as one union.
+def predict_regions(paths: dict[str, str], rows: DataFrame, folder_of, threads: int = 1) -> dict[str, str | None]:
+    """Score each region's rows with its own stored forest, and write them.
 
-    Models are loaded concurrently; the scoring itself runs as one Spark job
-    when the result is written.
+    ``folder_of(region)`` is where the region's predictions go. Returns each region's
+    error, None for success; a model that can't be read fails its region alone.
     """
-    if not paths:
-        return None
-    regions = sorted(paths)
+
+    def one(region: str) -> str | None:
+        try:
+            predict_rows(paths[region], rows.where(F.col("region") == region)).drop("region").write.parquet(
+                folder_of(region)
+            )
+            return None
+        except Exception as exc:
+            return f"predicting failed: {type(exc).__name__}: {exc}"
+
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        parts = list(
-            pool.map(lambda r: predict_rows(paths[r], rows.where(F.col("region") == r)), regions)
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        return dict(zip(paths, pool.map(one, paths)))

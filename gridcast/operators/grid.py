@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.timecols import slots_between
 from gridcast.functions.window import ForecastWindow, slot_sequence
-from gridcast.operators.keys import bounded_broadcast
 
 
 def time_grid(keys: DataFrame, w: ForecastWindow, key: str = "region") -> DataFrame:
@@ -35,28 +32,6 @@ def horizon_grid(keys: DataFrame, w: ForecastWindow, key: str = "region") -> Dat
     return grid.select(key, "ts", (slots_between("ts", w.score_start()) + 1).cast("int").alias("lead"))
 
 
-def slice_series(
-    df: DataFrame,
-    start,
-    end,
-    regions: Sequence[str] | DataFrame | None = None,
-    ts: str = "ts",
-    key: str = "region",
-) -> DataFrame:
-    """Rows with ``start <= ts <= end`` (both inclusive), optionally of some regions."""
-    out = df.where(F.col(ts).between(start, end))
-    if regions is None:
-        return out
-    if isinstance(regions, DataFrame):
-        return out.join(bounded_broadcast(regions.select(key).distinct()), on=key, how="left_semi")
-    return out.where(F.col(key).isin(list(regions)))
-
-
-def split_at(df: DataFrame, cutoff, ts: str = "ts") -> tuple[DataFrame, DataFrame]:
-    """Training rows (``ts < cutoff``) and scoring rows (``ts >= cutoff``)."""
-    return df.where(F.col(ts) < cutoff), df.where(F.col(ts) >= cutoff)
-
-
 def regions_of(df: DataFrame, key: str = "region") -> DataFrame:
     """The distinct series keys of a table (the regions to forecast)."""
     return df.select(key).distinct()

@@ -12,25 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-# Largest dimension (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
+from pyspark.sql import Window
 
 class RepeatedKeyError(ValueError):
     """A source meant to hold one row per key holds some key twice."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the DataFrame is returned as is and the join is planned as
-    a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def region_codes(region_info: DataFrame) -> DataFrame:
     """The exact region text of the feeds: the decimal text of ``region_id``."""
     return region_info.where(F.col("region_id").isNotNull()).select(
@@ -45,7 +32,7 @@ def screen_feed(readings: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataF
     ``unknown_region`` when its region text is not exactly a known code (no
     trimming, case folding or leading zeros).
     """
-    known = bounded_broadcast(codes.select("region", F.lit(True).alias("_known")))
+    known = codes.select("region", F.lit(True).alias("_known"))
     tagged = readings.join(known, on="region", how="left").withColumn(
         "reason",
         F.when(F.col("ts").isNull(), F.lit("null_ts")).when(
@@ -66,16 +53,13 @@ def newest_per_key(
 ) -> DataFrame:
     """One row per key: the row greatest by ``order`` (later arrival, ties to larger id).
 
-    Planned as an aggregation of ``max(struct(order, values))`` with a partial
-    aggregate before the shuffle, so exact copies and repeated reports of one
-    key collapse on the map side: a key that holds a large share of all rows
-    never lands whole in one task.
+    Spark keeps the first row of each key in every task before it shuffles, so a key
+    that holds a large share of all rows never lands whole in one task.
     """
     others = [c for c in df.columns if c not in keys and c not in order]
-    winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others]))
-    agg = df.groupBy(*keys).agg(winner.alias("_w"))
-    flat = agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in list(order) + others])
-    return flat.select(*(out or df.columns))
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in [*order, *others]])
+    ranked = df.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") == 1)
+    return ranked.select(*(out or df.columns))
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,22 +67,6 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def key_violations(df: DataFrame, keys: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
-    """Rows breaking the primary-key and NOT NULL rules, as ``keys``, issue, n."""
-    dup = repeated_keys(df, keys).select(*keys, F.lit("repeated_key").alias("issue"), "n")
-    must = list(keys) + [c for c in required if c not in keys]
-    missing = F.lit(False)
-    for c in must:
-        missing = missing | F.col(c).isNull()
-    nulls = (
-        df.where(missing)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(*keys, F.lit("null_value").alias("issue"), "n")
-    )
-    return dup.unionByName(nulls)
-
-
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "source") -> None:
     """Raise :class:`RepeatedKeyError` when some key occurs twice."""
     if repeated_keys(df, keys).limit(1).count():
@@ -130,9 +98,3 @@ def merge_newest(
     """
     both = target.unionByName(source.select(*target.columns))
     return newest_per_key(both, keys, order, out=target.columns)
-
-
-def replace_series(target: DataFrame, source: DataFrame, regions: DataFrame, key: str = "region") -> DataFrame:
-    """Delete every row of the given regions, then insert ``source``."""
-    kept = target.join(regions.select(key).distinct(), on=key, how="left_anti")
-    return kept.unionByName(source.select(*target.columns))

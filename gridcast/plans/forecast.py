@@ -8,6 +8,8 @@ reads them from disk instead of recomputing them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +131,27 @@ def run_outcome_logging(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_frame(spark, result.log_rows)
 
 
+def chosen_region_forecast(
+    spark: SparkSession, data_dir: str, regions: Sequence[str] = ("400001", "410001")
+) -> DataFrame:
+    """Run the current tick for chosen regions only, for example after a failure.
+
+    The window comes from all regions' demand. Returns the forecast table afterwards,
+    with ``rerun`` true for the rows that this run wrote.
+    """
+    use_utc(spark)
+    state = open_state(spark, data_dir, "chosen")
+    cd, ct = stored_inputs(spark, data_dir)
+    result = run_tick(spark, state, cd, ct, regions=regions)
+    stored = state.read_forecasts(spark)
+    if result.predictions is None:
+        return stored.select("ts", "region", "load", F.lit(False).alias("rerun"))
+    new = result.predictions.select("ts", "region", F.lit(True).alias("new"))
+    return stored.join(new, ["ts", "region"], "left").select(
+        "ts", "region", "load", F.coalesce("new", F.lit(False)).alias("rerun")
+    )
+
+
 def forecast_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete tick; returns this tick's published rows: region, ts, load."""
     _, result = tick_over(spark, data_dir, "tick", through=4)

@@ -20,7 +20,7 @@ from gridcast.functions.timecols import (
 )
 from gridcast.functions.window import window_from_data
 from gridcast.operators.grid import horizon_grid, regions_of
-from gridcast.operators.keys import bounded_broadcast, region_codes
+from gridcast.operators.keys import region_codes
 from gridcast.plans.feeds import (
     CURRENT_DEMAND_SQL,
     current_demand,
@@ -254,6 +254,27 @@ def model_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_model_report(spark: SparkSession, data_dir: str, ticks: int = 4) -> DataFrame:
+    """Regions whose newest model, at the main or the standby site, is over ``ticks`` old or missing.
+
+    A forecast looks up the model of exactly its window, so these regions are about to fail.
+    """
+    use_utc(spark)
+    demand = current_demand(spark, data_dir)
+    start = window_from_data(demand).score_start()
+    sites = [
+        regions_of(demand)
+        .join(read_table(spark, data_dir, table).groupBy("region").agg(F.max("start_time").alias("newest_start")), "region", "left")
+        .select(F.lit(site).alias("site"), "region", "newest_start")
+        for site, table in (("main", "model_registry"), ("standby", "standby_model_registry"))
+    ]
+    age = F.floor((F.unix_micros(start) - F.unix_micros("newest_start")) / SLOT_MICROS)
+    return (
+        sites[0].unionByName(sites[1]).withColumn("age_ticks", age)
+        .where(F.col("age_ticks").isNull() | (F.col("age_ticks") > ticks))
+    )
+
+
 def registry_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where a stored model has no successful training step, or the reverse."""
     use_utc(spark)
@@ -274,7 +295,7 @@ def registry_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_step_names(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
-    steps = bounded_broadcast(read_table(spark, data_dir, "run_steps"))
+    steps = read_table(spark, data_dir, "run_steps")
     return df.join(steps, "step", "left")
 
 
@@ -494,3 +515,19 @@ SELECT region, step, timezone('UTC', min(ts)) AS streak_start, timezone('UTC', m
        count(*) AS n_ticks
 FROM s GROUP BY region, step, streak
 """
+
+STALE_MODEL_REPORT_SQL = f"""
+WITH cd AS ({CURRENT_DEMAND_SQL}),
+start AS (SELECT max((epoch_us(ts) // 900000000 + 1) * 900000000) AS us FROM cd),
+versions AS (
+  SELECT 'main' AS site, region, start_time FROM model_registry
+  UNION ALL SELECT 'standby', region, start_time FROM standby_model_registry
+),
+newest AS (
+  SELECT s.site, r.region, max(v.start_time) AS newest_start
+  FROM (SELECT DISTINCT region FROM cd) r CROSS JOIN (VALUES ('main'), ('standby')) s(site)
+  LEFT JOIN versions v ON v.site = s.site AND v.region = r.region GROUP BY ALL
+)
+SELECT site, region, newest_start, (us - epoch_us(newest_start)) // 900000000 AS age_ticks
+FROM newest, start WHERE newest_start IS NULL OR (us - epoch_us(newest_start)) // 900000000 > 4
+"""

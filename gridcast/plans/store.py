@@ -69,9 +69,9 @@ def merge_into_day_table(
     """
     checkpoint_root(spark)
     rows = batch.select(*schema.fieldNames()).withColumn(DAY, day_of(ts))
-    if not exists(path):
+    if not exists(spark, path):
         first = newest_per_key(rows, keys, order, out=rows.columns) if order else rows
-        write_table(first.repartition(DAY), path, [DAY])
+        write_table(first.hint("rebalance", DAY), path, [DAY])
         return
     days = [r[0] for r in rows.select(DAY).distinct().collect()]
     if not days:
@@ -84,7 +84,7 @@ def merge_into_day_table(
 def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
     """Replace the partitions present in ``df``; other partitions stay."""
     (
-        df.repartition(part)
+        df.hint("rebalance", part)  # a large partition becomes several tasks and files
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
@@ -94,7 +94,7 @@ def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
 
 def copy_as_day_table(df: DataFrame, path: str, ts: str = "ts") -> None:
     """Write a table once as a day-partitioned copy (the starting state of a run)."""
-    write_table(df.withColumn(DAY, day_of(ts)).repartition(DAY), path, [DAY])
+    write_table(df.withColumn(DAY, day_of(ts)).hint("rebalance", DAY), path, [DAY])
 
 
 def partition_folder(spark: SparkSession, path: str, part: str, value: str) -> str:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.functions.timecols import micros_lit
-from gridcast.functions.window import ForecastWindow, forecast_window, from_micros
+from gridcast.functions.window import ForecastWindow, forecast_window, from_micros, window_from_data
 from gridcast.operators.align import conflicting_regions
 from gridcast.operators.forest import complete_rows, predict_regions, train_forests, training_summary
 from gridcast.operators.keys import assert_unique
@@ -30,15 +31,14 @@ from gridcast.plans.store import (
     DAY,
     copy_as_day_table,
     merge_into_day_table,
+    partition_folder,
     read_day_table,
     replace_partitions,
-    write_table,
 )
-from gridcast.session import checkpoint_root, new_run_folder
+from gridcast.session import checkpoint_root, new_run_folder, use_utc
 from gridcast.sources.tables import exists, read_parquet, read_table
 
 STEP_FEATURES, STEP_TRAINING, STEP_PREDICTING = 1, 2, 3
-STEP_NAMES = {1: "feature_engineering", 2: "training", 3: "predicting"}
 
 CONFLICT_ERROR = "feature engineering failed: two temperature rows in one hour of the window"
 NO_TRAINING_ROWS_ERROR = "training failed: no complete training row"
@@ -59,7 +59,7 @@ PREDICTIONS = schemas.StructType(
 
 
 def _clock() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 @dataclass
@@ -85,7 +85,7 @@ class ForecastState:
         )
 
     def read_features(self, spark: SparkSession) -> DataFrame:
-        if not exists(self.features):
+        if not exists(spark, self.features):
             return spark.createDataFrame([], STORED_FEATURES)
         return read_parquet(spark, self.features, STORED_FEATURES)
 
@@ -130,7 +130,7 @@ class TickResult:
 
 
 def _log(result: TickResult, step: int, region: str, error: str | None) -> None:
-    ts = from_micros(result.window.score_start_us).replace(tzinfo=None)
+    ts = from_micros(result.window.score_start_us)
     flag = 0 if error is None else -1
     result.log_rows.append((step, ts, region, _clock(), flag, "" if error is None else error))
 
@@ -157,19 +157,23 @@ def build_step(spark: SparkSession, state: ForecastState, x: WindowInputs, resul
     w = x.window
     bad = {r["region"] for r in conflicting_regions(x.ct, w).collect()}
     result.built = [r for r in result.regions if r not in bad]
+    if result.built:
+        rows = features_of(x).withColumn("built_end", micros_lit(w.end_us))
+        replace_partitions(
+            spark, state.features, rows.select(*STORED_FEATURES.fieldNames()), "region", result.built, STORED_FEATURES
+        )
     for r in result.regions:
         _log(result, STEP_FEATURES, r, CONFLICT_ERROR if r in bad else None)
-    if not result.built:
-        return
-    rows = features_of(x).withColumn("built_end", micros_lit(w.end_us))
-    replace_partitions(
-        spark, state.features, rows.select(*STORED_FEATURES.fieldNames()), "region", result.built, STORED_FEATURES
-    )
 
 
-def model_path(state: ForecastState, region: str, w: ForecastWindow) -> str:
+def model_path(spark: SparkSession, state: ForecastState, region: str, w: ForecastWindow) -> str:
     start = from_micros(w.score_start_us).strftime("%Y-%m-%dT%H-%M-%S")
-    return f"{state.models}/region={region}/start={start}/forest"
+    return f"{partition_folder(spark, state.models, 'region', region)}/start={start}/forest"
+
+
+def at_once(spark: SparkSession) -> int:
+    """Regions to fit or score at the same time: one for each core of the cluster."""
+    return spark.sparkContext.defaultParallelism
 
 
 def train_step(spark: SparkSession, state: ForecastState, result: TickResult) -> None:
@@ -185,7 +189,8 @@ def train_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
     outcomes = train_forests(
         lambda r: complete_rows(history.where(F.col("region") == r)).select("ts", "load", *schemas.PREDICTORS),
         trainable,
-        lambda r: model_path(state, r, w),
+        lambda r: model_path(spark, state, r, w),
+        threads=at_once(spark),
     )
     errors = {o.region: o.error for o in outcomes if o.error}
     for r in result.built:
@@ -194,9 +199,9 @@ def train_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
         else:
             _log(result, STEP_TRAINING, r, errors.get(r))
     result.trained = [o.region for o in outcomes if o.error is None]
-    start = from_micros(w.score_start_us).replace(tzinfo=None)
+    start = from_micros(w.score_start_us)
     registered = spark.createDataFrame(
-        [(r, start, model_path(state, r, w)) for r in result.trained], schemas.MODEL_REGISTRY
+        [(r, start, model_path(spark, state, r, w)) for r in result.trained], schemas.MODEL_REGISTRY
     )
     if result.trained:
         merge_into_day_table(
@@ -232,16 +237,18 @@ def score_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
     for r in result.trained:
         if r not in paths:
             _log(result, STEP_PREDICTING, r, NO_MODEL_ERROR)
-    scored = predict_regions(paths, horizon)
-    if scored is None:
+    if not paths:
         return
     start = from_micros(w.score_start_us).strftime("%Y%m%dT%H%M%S")
     out = f"{state.root}/predictions/{start}-{uuid.uuid4().hex[:12]}"
-    write_table(scored, out)
-    result.predictions = read_parquet(spark, out, PREDICTIONS)
-    result.scored = [r for r in result.trained if r in paths]
-    for r in result.scored:
-        _log(result, STEP_PREDICTING, r, None)
+    errors = predict_regions(paths, horizon, lambda r: partition_folder(spark, out, "region", r), at_once(spark))
+    for r, error in errors.items():
+        _log(result, STEP_PREDICTING, r, error)
+    result.scored = [r for r, error in errors.items() if error is None]
+    if result.scored:
+        scored = spark.read.schema(PREDICTIONS).option("basePath", out)
+        folders = [partition_folder(spark, out, "region", r) for r in result.scored]
+        result.predictions = scored.parquet(*folders).select(*PREDICTIONS.fieldNames())
 
 
 def publish(spark: SparkSession, state: ForecastState, predictions: DataFrame) -> None:
@@ -260,20 +267,27 @@ def run_tick(
     ct: DataFrame,
     as_of_us: int | None = None,
     through: int = 4,
+    regions: Sequence[str] | None = None,
 ) -> TickResult:
-    """Run one tick over every region of ``cd``; ``through`` stops after a step
-    (1 features, 2 training, 3 scoring, 4 publication). The log is written in
-    every case."""
+    """Run one tick over every region of ``cd``, or over ``regions`` alone, which
+    leaves all that is stored for others as it is. ``through`` stops after a step
+    (1 features, 2 training, 3 scoring, 4 publication). Each step is logged as it ends."""
+    use_utc(spark)
     checkpoint_root(spark)
-    w = forecast_window(as_of_us) if as_of_us is not None else None
+    w = forecast_window(as_of_us) if as_of_us is not None else window_from_data(cd)
+    if regions is not None:
+        cd, ct = (df.where(F.col("region").isin(list(regions))) for df in (cd, ct))
     x = inputs_from(cd, ct, w)
     result = TickResult(window=x.window, regions=sorted(r["region"] for r in x.regions.collect()))
-    build_step(spark, state, x, result)
-    if through >= 2:
-        train_step(spark, state, result)
-    if through >= 3:
-        score_step(spark, state, result)
+    steps = [
+        lambda: build_step(spark, state, x, result),
+        lambda: train_step(spark, state, result),
+        lambda: score_step(spark, state, result),
+    ]
+    for step in steps[:through]:
+        logged = len(result.log_rows)
+        step()
+        append_run_log(spark, state, result.log_rows[logged:])
     if through >= 4 and result.predictions is not None:
         publish(spark, state, result.predictions)
-    append_run_log(spark, state, result.log_rows)
     return result

@@ -103,5 +103,6 @@ TABLE_SCHEMAS = {
     "seed_lines": SEED_LINES,
     "published_forecasts": PUBLISHED_FORECASTS,
     "model_registry": MODEL_REGISTRY,
+    "standby_model_registry": MODEL_REGISTRY,
     "run_log": RUN_LOG,
 }

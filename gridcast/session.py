@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,9 +55,6 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run of one job; never shared between runs."""
+    """A new folder name for one run of one job; never shared between runs."""
     root = warehouse_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"

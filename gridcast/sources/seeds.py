@@ -21,8 +21,8 @@ from gridcast.functions.timecols import parse_timestamp_text
 LOAD_FILE = "load_history.tsv"
 WEATHER_FILE = "weather_history.tsv"
 
-NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def _number(field: Column) -> tuple[Column, Column]:
 
 def classify_lines(lines: DataFrame, fmt: SeedFormat) -> DataFrame:
     """Parse every non-empty line of one file: line_id, ts, region, value[, flag], well_formed."""
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     own = lines.where(F.col("file_name") == fmt.file_name).select("line_id", text.alias("text"))
     own = own.where(F.col("text") != "")
     parts = F.split(F.col("text"), "\t", -1)
@@ -81,8 +81,9 @@ def classify_lines(lines: DataFrame, fmt: SeedFormat) -> DataFrame:
     ]
     if fmt.with_flag:
         flag_text = field(3)
-        ok = ok & flag_text.rlike(INTEGER)
-        cols.append(F.when(flag_text.rlike(INTEGER), flag_text.cast("int")).alias("flag"))
+        flag = F.when(flag_text.rlike(INTEGER), flag_text.try_cast("int"))
+        ok = ok & flag.isNotNull()
+        cols.append(flag.alias("flag"))
     return staged.select(*cols, F.coalesce(ok, F.lit(False)).alias("well_formed"))
 
 

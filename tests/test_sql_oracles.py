@@ -12,6 +12,7 @@ CASES = {
     "demand_feed_merge": (feeds.demand_feed_merge, feeds.CURRENT_DEMAND_SQL),
     "weather_feed_merge": (feeds.weather_feed_merge, feeds.CURRENT_TEMPERATURE_SQL),
     "unknown_region_readings": (feeds.unknown_region_readings, feeds.UNKNOWN_REGION_READINGS_SQL),
+    "stale_model_report": (reports.stale_model_report, reports.STALE_MODEL_REPORT_SQL),
     "feed_key_violations": (feeds.feed_key_violations, feeds.FEED_KEY_VIOLATIONS_SQL),
     "demand_window_slice": (grid.demand_window_slice, grid.DEMAND_WINDOW_SLICE_SQL),
     "region_time_grid": (grid.region_time_grid, grid.REGION_TIME_GRID_SQL),
