@@ -147,7 +147,7 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_good"), F.count_if("trial.rejects").alias("n_rejected"))
     )
     counts = stored(counts, "cutoff-trials")
-    level = counts.agg(F.log(ERROR_LEVEL / (F.count_distinct("stratum") * len(MEASURES))).alias("log_level"))
+    level = counts.agg((F.log(F.lit(ERROR_LEVEL / len(MEASURES))) - F.log(F.count_distinct("stratum"))).alias("log_level"))
     certified = (
         counts.where(F.col("n_rejected") <= F.col("n_good") * MAX_FALSE_REJECTION)
         .crossJoin(level)  # one row

@@ -34,6 +34,9 @@ CANDIDATE = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 # A secret is likelier to be random by this factor, in nats, for the string and for each character.
 MIN_MARGIN, MIN_CHARACTER_MARGIN = 20.0, 0.7
 
+# How many observations the overall frequency of characters stands for.
+PRIOR_WEIGHT = 10.0
+
 # Characters with a state of their own; all others share one.
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STATES = len(CHARACTERS) + 1
@@ -94,11 +97,16 @@ def train_models(docs: DataFrame) -> np.ndarray:
         .agg(F.sum("ordinary"), F.sum("random"))
         .collect()  # a row for each pair of characters at most
     )
-    counts = np.full((2, STATES * STATES), 0.5)
+    counts = np.zeros((2, STATES * STATES))
     for pair, ordinary, random in rows:
-        counts[:, pair] += ordinary, random
+        counts[:, pair] = ordinary, random
     counts = counts.reshape(2, STATES, STATES)
-    ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # After a rare character, the next one is as likely as it is anywhere.
+    anywhere = counts.sum(axis=1, keepdims=True) + 0.5
+    anywhere /= anywhere.sum(axis=2, keepdims=True)
+    ordinary, random = np.log(
+        (counts + PRIOR_WEIGHT * anywhere) / (counts.sum(axis=2, keepdims=True) + PRIOR_WEIGHT)
+    )
     return random - ordinary
 
 
