@@ -11,6 +11,8 @@ documents gets no cutoff, and its documents are held to the base rules alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +47,14 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """(doc, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_capitals, words) of each document."""
-    text = F.coalesce(F.col("doc.text"), F.lit(""))
+def _counted(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The counts, the words and the stratum of each document, with its `carried` columns in `doc`."""
+    text = F.coalesce(F.col("text"), F.lit(""))
     return (
-        docs.select(F.struct("*").alias("doc"))
-        .select(
-            "doc",
+        docs.select(
+            F.struct(*carried).alias("doc"),
+            "doc_id",
+            F.coalesce("lang", F.lit("")).alias("stratum"),
             words_of(text).alias("words"),
             F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
             _count_of(text, SYMBOLS).alias("n_symbols"),
@@ -59,6 +62,8 @@ def _counted(docs: DataFrame) -> DataFrame:
         )
         .select(
             "doc",
+            "doc_id",
+            "stratum",
             "words",
             F.size("words").cast("long").alias("n_words"),
             F.size("lines").cast("long").alias("n_lines"),
@@ -83,11 +88,14 @@ def _measures() -> Column:
 def _with_repeats(counted: DataFrame) -> DataFrame:
     """Adds n_repeat_words: words inside three-word windows that the text holds twice or more."""
     # A text of fewer words has one window, which can't repeat.
-    windows = F.transform(
+    hashes = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))),
-        lambda i: F.struct(
-            F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at")
-        ),
+        lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)),
+    )
+    # Only texts with a repeated window, which a set of the hashes shows, need theirs sorted.
+    windows = F.when(
+        F.size(F.array_distinct("hashes")) < F.size("hashes"),
+        F.sort_array(F.transform("hashes", lambda hash, i: F.struct(hash.alias("hash"), i.alias("at")))),
     )
     repeated = F.filter(
         "windows",
@@ -95,19 +103,20 @@ def _with_repeats(counted: DataFrame) -> DataFrame:
     )
     covered = F.flatten(F.transform("repeated", lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
     return (
-        counted.withColumn("windows", F.sort_array(windows))
+        counted.withColumn("hashes", hashes)
         .drop("words")
+        .withColumn("windows", windows)
+        .drop("hashes")
         .withColumn("repeated", repeated)
         .drop("windows")
-        .withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
+        .withColumn(
+            "n_repeat_words",
+            F.when(F.col("repeated").isNull(), 0).otherwise(F.size(F.array_distinct(covered))).cast("long"),
+        )
         .drop("repeated")
     )
 
 
-def _stratum(lang: Column) -> Column:
-    return F.coalesce(lang, F.lit("")).alias("stratum")
-
-
 def log_binomial_tail(rejected: str, good: str, rate: float) -> Column:
     """Logarithm of the chance of at most `rejected` successes in `good` trials at `rate`."""
     start = f"{good} * ln(1 - {rate}D)"
@@ -123,16 +132,14 @@ def log_binomial_tail(rejected: str, good: str, rate: float) -> Column:
     )
 
 
-def certified_cutoffs(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def certified_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """(stratum, cutoffs): per language, the strictest certified cutoff of each measure.
 
-    A cutoff is null where none is certified. `labels` has doc_id and quality (1 good);
-    a document with several labels is good only if all of them say so.
+    A cutoff is null where none is certified. `measured` has doc_id,
+    stratum and measures, `labels` has doc_id and quality (1 good); a document with
+    several labels is good only if all of them say so.
     """
     good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    measured = _counted(docs.select("doc_id", "text", "lang")).select(
-        F.col("doc.doc_id").alias("doc_id"), _stratum(F.col("doc.lang")), _measures().alias("measures")
-    )
     trials = F.array(
         *(
             F.struct(F.lit(k).alias("measure"), F.lit(cutoff).alias("cutoff"), (F.col("measures")[k] > cutoff).alias("rejects"))
@@ -157,25 +164,28 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return certified.groupBy("stratum").agg(F.array(*strictest).alias("cutoffs"))
 
 
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, carried: Sequence[str] | None = None) -> DataFrame:
     """The quality verdict on every document.
 
     `docs` needs doc_id, text and lang. Returns (doc, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, base_failed, kept); `doc` is a struct of all the
-    document's columns, so that none can clash. A null text counts as empty and fails
-    the base rules; documents without a language form a language of their own.
+    n_dup_lines, n_repeat_words, base_failed, kept); `doc` is a struct of the document's
+    columns, of all or of those `carried`, so that none can clash. A null text counts as
+    empty and fails the base rules; documents without a language form a language of their own.
+
+    Texts are measured once; the measures are written, and give both cutoffs and verdicts.
     """
-    cutoffs = stored(certified_cutoffs(docs, labels), "cutoffs")
     measured = (
-        _with_repeats(_counted(docs))
+        _with_repeats(_counted(docs, carried or docs.columns))
         .withColumn("measures", _measures())
-        .withColumn("stratum", _stratum(F.col("doc.lang")))
+        .drop("n_lines", "n_capitals")
         .withColumn(
             "base_failed",
             (F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         )
     )
+    measured = stored(measured, "quality-measures")
+    cutoffs = stored(certified_cutoffs(measured, labels), "cutoffs")
     over = F.lit(False)
     for k in range(len(MEASURES)):
         over |= F.coalesce(F.get("measures", F.lit(k)) > F.get("cutoffs", F.lit(k)), F.lit(False))
@@ -194,4 +204,4 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of all documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return judge(docs, read_table(spark, data_dir, "labels")).select("doc.doc_id", "*").drop("doc")
+    return judge(docs, read_table(spark, data_dir, "labels"), ["doc_id"]).select("doc.doc_id", "*").drop("doc")
