@@ -92,17 +92,19 @@ def densify(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWindow)
         F.explode(slot_sequence(w, w.start_us, w.score_end_us)).alias("ts"),
         F.lit(KIND_SLOT).alias("kind"),
         F.lit(None).cast("double").alias("value"),
+        F.lit(0).cast("long").alias("n_temp"),
     )
     loads = (
         history_rows(cd, w)
         .where(on_grid("ts"))
-        .select("region", "ts", F.lit(KIND_LOAD).alias("kind"), F.col("load").alias("value"))
+        .select("region", "ts", F.lit(KIND_LOAD).alias("kind"), F.col("load").alias("value"), F.lit(0).cast("long").alias("n_temp"))
     )
-    temps = window_temperatures(ct, w).select(
-        "region",
-        hour_floor("ts").alias("ts"),
-        F.lit(KIND_TEMP).alias("kind"),
-        F.col("temperature").alias("value"),
+    # Reduced to hours first, so that a region that reports often sends no more rows than others.
+    temps = (
+        window_temperatures(ct, w)
+        .groupBy("region", hour_floor("ts").alias("ts"))
+        .agg(F.max("temperature").alias("value"), F.count("*").alias("n_temp"))
+        .select("region", "ts", F.lit(KIND_TEMP).alias("kind"), "value", "n_temp")
     )
     kind = F.col("kind")
     per_slot = (
@@ -115,7 +117,7 @@ def densify(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWindow)
             F.max(kind == KIND_LOAD).alias("has_load_row"),
             F.max(F.when(kind == KIND_LOAD, F.col("value"))).alias("load_value"),
             F.max(F.when(kind == KIND_TEMP, F.col("value"))).alias("temp_value"),
-            F.sum((kind == KIND_TEMP).cast("int")).alias("n_temp"),
+            F.sum("n_temp").alias("n_temp"),
         )
     )
     by_hour = Window.partitionBy("region", hour_floor("ts"))

@@ -59,14 +59,26 @@ def quarantine_of(rejected: DataFrame) -> DataFrame:
     return rejected.select("reading_id", "region", "ts", "reason").dropDuplicates(["reading_id"])
 
 
-def _merge_feed(spark, data_dir, label, screened, schema, columns):
+def _store_feed(spark, data_dir, label, screened, schema, columns) -> str:
     use_utc(spark)
     valid, rejected = screened(spark, data_dir)
     folder = new_run_folder(spark, label)
     write_table(quarantine_of(rejected), f"{folder}/quarantine")
     table = f"{folder}/current"
     merge_into_day_table(spark, table, valid.select(*columns), schema)
-    return read_day_table(spark, table, schema)
+    return table
+
+
+def store_demand(spark: SparkSession, data_dir: str) -> str:
+    """Validate the load feed, quarantine rejects, write the current demand table; its path."""
+    return _store_feed(spark, data_dir, "demand", screened_load, schemas.CURRENT_DEMAND, DEMAND_COLUMNS)
+
+
+def store_temperature(spark: SparkSession, data_dir: str) -> str:
+    """Validate the temperature feed, quarantine rejects, write the current temperature table; its path."""
+    return _store_feed(
+        spark, data_dir, "temperature", screened_weather, schemas.CURRENT_TEMPERATURE, TEMPERATURE_COLUMNS
+    )
 
 
 def demand_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,22 +87,13 @@ def demand_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the stored table: ts, region, load, reading_id, received_at.
     Merging the same feed again leaves the table unchanged.
     """
-    return _merge_feed(
-        spark, data_dir, "demand", screened_load, schemas.CURRENT_DEMAND, DEMAND_COLUMNS
-    )
+    return read_day_table(spark, store_demand(spark, data_dir), schemas.CURRENT_DEMAND)
 
 
 def weather_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the temperature feed, quarantine rejects and write the current
     temperature table: ts, region, temperature, flag, reading_id, received_at."""
-    return _merge_feed(
-        spark,
-        data_dir,
-        "temperature",
-        screened_weather,
-        schemas.CURRENT_TEMPERATURE,
-        TEMPERATURE_COLUMNS,
-    )
+    return read_day_table(spark, store_temperature(spark, data_dir), schemas.CURRENT_TEMPERATURE)
 
 
 def unknown_region_readings(spark: SparkSession, data_dir: str) -> DataFrame:

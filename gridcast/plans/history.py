@@ -21,8 +21,8 @@ from gridcast.plans.feeds import (
     CURRENT_DEMAND_SQL,
     CURRENT_TEMPERATURE_SQL,
     current_demand,
-    demand_feed_merge,
-    weather_feed_merge,
+    store_demand,
+    store_temperature,
 )
 from gridcast.plans.store import merge_into_day_table, read_day_table, write_table
 from gridcast.session import new_run_folder, use_utc
@@ -113,12 +113,9 @@ def seed_rebase_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
-def _backfill(spark, data_dir, label, seed, current, schema, value_cols, target_us):
+def _backfill(spark, seed, table, schema, value_cols, target_us):
     offset = rebase_offset_micros(seed, target_us)
     shifted = rebase_series(seed, offset or 0).select("ts", "region", *value_cols)
-    folder = new_run_folder(spark, label)
-    table = f"{folder}/current"
-    merge_into_day_table(spark, table, current, schema)
     if offset is not None:
         merge_into_day_table(spark, table, shifted.select(
             *[F.col(c) if c in shifted.columns else F.lit(None).cast(schema[c].dataType).alias(c)
@@ -131,7 +128,7 @@ def demand_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift the load seed onto the current slot and upsert it into the demand table."""
     seed, _ = load_seed(spark, data_dir)
     return _backfill(
-        spark, data_dir, "demand-backfill", seed, demand_feed_merge(spark, data_dir),
+        spark, seed, store_demand(spark, data_dir),
         schemas.CURRENT_DEMAND, ["load"], load_target_us(),
     )
 
@@ -141,7 +138,7 @@ def weather_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     into the temperature table."""
     seed, _ = weather_seed(spark, data_dir)
     return _backfill(
-        spark, data_dir, "temperature-backfill", seed, weather_feed_merge(spark, data_dir),
+        spark, seed, store_temperature(spark, data_dir),
         schemas.CURRENT_TEMPERATURE, ["temperature", "flag"], weather_target_us(),
     )
 
