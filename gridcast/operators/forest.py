@@ -91,14 +91,16 @@ def train_forests(
         return list(pool.map(one, regions))
 
 
-def predict_rows(model_path: str, rows: DataFrame) -> DataFrame:
-    """Score rows with a stored forest: region, ts, load (the prediction)."""
+def predict_rows(model_path: str, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Score rows with a stored forest: region, ts, the `carried` columns, load (the prediction)."""
     model = RandomForestRegressionModel.load(model_path)
     scored = model.transform(design_matrix(rows))
-    return scored.select("region", "ts", F.col("prediction").alias("load"))
+    return scored.select("region", "ts", *carried, F.col("prediction").alias("load"))
 
 
-def predict_regions(paths: dict[str, str], rows: DataFrame, folder_of, threads: int = 1) -> dict[str, str | None]:
+def predict_regions(
+    paths: dict[str, str], rows: DataFrame, folder_of, threads: int = 1, carried: Sequence[str] = ()
+) -> dict[str, str | None]:
     """Score each region's rows with its own stored forest, and write them.
 
     ``folder_of(region)`` is where the region's predictions go. Returns each region's
@@ -107,9 +109,8 @@ def predict_regions(paths: dict[str, str], rows: DataFrame, folder_of, threads:
 
     def one(region: str) -> str | None:
         try:
-            predict_rows(paths[region], rows.where(F.col("region") == region)).drop("region").write.parquet(
-                folder_of(region)
-            )
+            scored = predict_rows(paths[region], rows.where(F.col("region") == region), carried)
+            scored.drop("region").write.parquet(folder_of(region))
             return None
         except Exception as exc:
             return f"predicting failed: {type(exc).__name__}: {exc}"

@@ -12,15 +12,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField
 
 from gridcast import schemas
 from gridcast.functions.timecols import SLOT_MICROS
-from gridcast.functions.window import latest_micros
-from gridcast.operators.align import impute_seasonal
+from gridcast.functions.window import forecast_window, latest_micros, slot_sequence
+from gridcast.operators.align import conflicting_regions, impute_seasonal
 from gridcast.operators.forest import complete_rows
 from gridcast.plans.feeds import demand_feed_merge, weather_feed_merge
 from gridcast.plans.grid import GRID_SQL, STANDARD_WINDOW_SQL, dense_grid, features_of, window_inputs
-from gridcast.plans.tick import ForecastState, TickResult, log_frame, lookup_models, open_state, run_tick
+from gridcast.plans.tick import (
+    STEP_PUBLISHING,
+    ForecastState,
+    TickResult,
+    log_frame,
+    lookup_models,
+    open_state,
+    run_tick,
+    score_step,
+)
 from gridcast.session import use_utc
 from gridcast.sources.tables import read_table
 
@@ -158,6 +168,66 @@ def forecast_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, result)
 
 
+def forecast_tick_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each step of one complete tick took, and its share of the time between ticks.
+
+    A row for each region and step that it came to. A step works on all regions
+    together, so they share its times.
+    """
+    _, result = tick_over(spark, data_dir, "timing", through=4)
+    times = spark.createDataFrame(
+        result.timings, "region string, step int, success_flag int, started_at timestamp, ended_at timestamp"
+    )
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6
+    return times.join(read_table(spark, data_dir, "run_steps"), "step", "left").select(
+        "region",
+        F.when(F.col("step") == STEP_PUBLISHING, "publishing").otherwise(F.col("step_name")).alias("step_name"),
+        "success_flag",
+        "started_at",
+        "ended_at",
+        seconds.alias("seconds"),
+        (seconds / (SLOT_MICROS / 1e6)).alias("budget_share"),
+    )
+
+
+def temperature_scenario_forecast(
+    spark: SparkSession, data_dir: str, shifts: Sequence[int] = (-10, 0, 10)
+) -> DataFrame:
+    """Each region's forecast if the coming hours were colder or warmer by ``shifts`` degrees.
+
+    Models are trained on unchanged history and nothing is published. Returns region,
+    ts, shift, temperature (shift included) and load (the prediction).
+    """
+    state, result = tick_over(spark, data_dir, "scenario", through=2)
+    shifted = lambda horizon: horizon.withColumn("shift", F.explode(F.array(*map(F.lit, shifts)))).withColumn(
+        "temperature", F.col("temperature") + F.col("shift")
+    )
+    carried = [StructField("shift", IntegerType()), StructField("temperature", DoubleType())]
+    score_step(spark, state, result, shifted, carried)
+    if result.predictions is None:
+        return spark.createDataFrame([], "region string, ts timestamp, shift int, temperature double, load double")
+    return result.predictions.select("region", "ts", "shift", "temperature", "load")
+
+
+def expected_feature_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which build each row of the replaced feature table must come from: region, ts, built_end.
+
+    Follows from the readings alone, so it checks ``feature_series_replace`` without its
+    table: a region has the slots of the newest build that none of its temperatures foils.
+    """
+    x = window_inputs(spark, data_dir)
+    latest = latest_micros(x.cd)
+    builds = [
+        x.regions.join(conflicting_regions(x.ct, w), "region", "left_anti").select(
+            "region",
+            F.struct(w.end().alias("built_end"), slot_sequence(w, w.start_us, w.score_end_us).alias("slots")).alias("build"),
+        )
+        for w in map(forecast_window, (latest - SLOT_MICROS, latest))
+    ]
+    newest = builds[0].unionByName(builds[1]).groupBy("region").agg(F.max_by("build", "build.built_end").alias("build"))
+    return newest.select("region", F.explode("build.slots").alias("ts"), "build.built_end")
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much this tick's forecast revises the stored one, per region."""
     _, result = tick_over(spark, data_dir, "revisions", through=3)
@@ -206,6 +276,26 @@ SELECT region, count(*) AS n_history,
 FROM h GROUP BY region
 """
 
+EXPECTED_FEATURE_BUILDS_SQL = f"""
+WITH {STANDARD_WINDOW_SQL},
+builds AS (
+  SELECT built_end, built_end - INTERVAL 1 YEAR AS first_ts, built_end + INTERVAL 6 HOUR AS last_ts
+  FROM (SELECT w_end AS built_end FROM win UNION ALL SELECT w_end - INTERVAL 15 MINUTE FROM win)
+),
+foiled AS (
+  SELECT DISTINCT region, built_end FROM (
+    SELECT region, built_end FROM ct JOIN builds ON ts BETWEEN first_ts AND last_ts
+    GROUP BY region, built_end, date_trunc('hour', ts) HAVING count(*) >= 2)
+),
+newest AS (
+  SELECT region, max(built_end) AS built_end
+  FROM (SELECT region, built_end FROM regions CROSS JOIN builds EXCEPT SELECT region, built_end FROM foiled)
+  GROUP BY region
+)
+SELECT region, unnest(generate_series(first_ts, last_ts, INTERVAL 15 MINUTE)) AS ts, built_end
+FROM newest JOIN builds USING (built_end)
+"""
+
 MODEL_VERSION_LOOKUP_SQL = f"""
 WITH {STANDARD_WINDOW_SQL},
 m AS (SELECT region, timezone('UTC', start_time) AS start_time, model_path FROM model_registry)

@@ -27,11 +27,13 @@ from gridcast.plans.feeds import (
     screened_load,
     screened_weather,
 )
-from gridcast.session import use_utc
+from gridcast.session import new_run_folder, use_utc
 from gridcast.sources.tables import read_table
 
 # Readings that arrive more than this many minutes after their slot are late.
 LATE_MINUTES = 75
+# Slots that a model version forecasts, from its start_time on.
+FORECAST_SLOTS = 24
 # Relative rank error of the approximate percentiles (1 / accuracy).
 PERCENTILE_ACCURACY = 10_000
 
@@ -275,6 +277,31 @@ def stale_model_report(spark: SparkSession, data_dir: str, ticks: int = 4) -> Da
     )
 
 
+def current_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the model registry without expired versions: region, start_time, model_path.
+
+    A version has expired when all slots that it forecasts lie before the newest
+    start_time of all regions; each region keeps its newest version, however old. The
+    paths of stored models that no kept version uses are written beside the registry, as
+    ``unused_models``, for whoever owns that storage to delete; this job deletes nothing.
+    """
+    use_utc(spark)
+    registry = read_table(spark, data_dir, "model_registry").select("region", "start_time", "model_path").distinct()
+    newest = registry.groupBy("region").agg(F.max("start_time").alias("newest"))
+    last_slot = F.col("start_time") + F.expr(f"INTERVAL {15 * (FORECAST_SLOTS - 1)} MINUTES")
+    kept = (
+        registry.join(newest, "region")
+        .crossJoin(newest.agg(F.max("newest").alias("latest")))  # one row
+        .where((last_slot >= F.col("latest")) | (F.col("start_time") == F.col("newest")))
+        .select("region", "start_time", "model_path")
+    )
+    folder = new_run_folder(spark, "model-cleanup")
+    kept.write.parquet(f"{folder}/model_registry")
+    kept = spark.read.schema(kept.schema).parquet(f"{folder}/model_registry")
+    registry.select("model_path").distinct().join(kept, "model_path", "left_anti").write.parquet(f"{folder}/unused_models")
+    return kept
+
+
 def registry_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where a stored model has no successful training step, or the reverse."""
     use_utc(spark)
@@ -516,6 +543,12 @@ SELECT region, step, timezone('UTC', min(ts)) AS streak_start, timezone('UTC', m
 FROM s GROUP BY region, step, streak
 """
 
+CURRENT_MODEL_VERSIONS_SQL = """
+SELECT DISTINCT region, timezone('UTC', start_time) AS start_time, model_path FROM model_registry m
+WHERE start_time >= (SELECT max(start_time) - INTERVAL 345 MINUTE FROM model_registry)
+   OR start_time = (SELECT max(start_time) FROM model_registry n WHERE n.region = m.region)
+"""
+
 STALE_MODEL_REPORT_SQL = f"""
 WITH cd AS ({CURRENT_DEMAND_SQL}),
 start AS (SELECT max((epoch_us(ts) // 900000000 + 1) * 900000000) AS us FROM cd),

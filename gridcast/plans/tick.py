@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gridcast import schemas
 from gridcast.functions.timecols import micros_lit
@@ -39,6 +40,7 @@ from gridcast.session import checkpoint_root, new_run_folder, use_utc
 from gridcast.sources.tables import exists, read_parquet, read_table
 
 STEP_FEATURES, STEP_TRAINING, STEP_PREDICTING = 1, 2, 3
+STEP_PUBLISHING = 4  # timed, but not in the run log
 
 CONFLICT_ERROR = "feature engineering failed: two temperature rows in one hour of the window"
 NO_TRAINING_ROWS_ERROR = "training failed: no complete training row"
@@ -125,6 +127,7 @@ class TickResult:
     trained: list[str] = field(default_factory=list)
     scored: list[str] = field(default_factory=list)
     log_rows: list[tuple] = field(default_factory=list)
+    timings: list[tuple] = field(default_factory=list)  # region, step, success_flag, started_at, ended_at
     training: DataFrame | None = None
     predictions: DataFrame | None = None
 
@@ -222,8 +225,14 @@ def lookup_models(registry: DataFrame, regions: DataFrame, w: ForecastWindow) ->
     )
 
 
-def score_step(spark: SparkSession, state: ForecastState, result: TickResult) -> None:
-    """Step 3: score the horizon rows of every trained region with its registered model."""
+def score_step(
+    spark: SparkSession, state: ForecastState, result: TickResult, vary=None, carried: Sequence[StructField] = ()
+) -> None:
+    """Step 3: score the horizon rows of every trained region with its registered model.
+
+    ``vary`` may change or multiply the horizon rows first; the predictions then keep
+    the ``carried`` columns too.
+    """
     w = result.window
     if not result.trained:
         return
@@ -234,6 +243,8 @@ def score_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
         if r["found"]
     }
     horizon = state.read_features(spark).where(F.col("ts") >= w.score_start())
+    if vary:
+        horizon = vary(horizon)
     for r in result.trained:
         if r not in paths:
             _log(result, STEP_PREDICTING, r, NO_MODEL_ERROR)
@@ -241,14 +252,17 @@ def score_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
         return
     start = from_micros(w.score_start_us).strftime("%Y%m%dT%H%M%S")
     out = f"{state.root}/predictions/{start}-{uuid.uuid4().hex[:12]}"
-    errors = predict_regions(paths, horizon, lambda r: partition_folder(spark, out, "region", r), at_once(spark))
+    errors = predict_regions(
+        paths, horizon, lambda r: partition_folder(spark, out, "region", r), at_once(spark), [c.name for c in carried]
+    )
     for r, error in errors.items():
         _log(result, STEP_PREDICTING, r, error)
     result.scored = [r for r, error in errors.items() if error is None]
     if result.scored:
-        scored = spark.read.schema(PREDICTIONS).option("basePath", out)
+        schema = StructType([*PREDICTIONS.fields, *carried])
+        scored = spark.read.schema(schema).option("basePath", out)
         folders = [partition_folder(spark, out, "region", r) for r in result.scored]
-        result.predictions = scored.parquet(*folders).select(*PREDICTIONS.fieldNames())
+        result.predictions = scored.parquet(*folders).select(*schema.fieldNames())
 
 
 def publish(spark: SparkSession, state: ForecastState, predictions: DataFrame) -> None:
@@ -285,9 +299,14 @@ def run_tick(
         lambda: score_step(spark, state, result),
     ]
     for step in steps[:through]:
-        logged = len(result.log_rows)
+        logged, started = len(result.log_rows), _clock()
         step()
-        append_run_log(spark, state, result.log_rows[logged:])
+        ended, attempts = _clock(), result.log_rows[logged:]
+        result.timings += [(region, number, flag, started, ended) for number, _, region, _, flag, _ in attempts]
+        append_run_log(spark, state, attempts)
     if through >= 4 and result.predictions is not None:
+        started = _clock()
         publish(spark, state, result.predictions)
+        ended = _clock()
+        result.timings += [(region, STEP_PUBLISHING, 0, started, ended) for region in result.scored]
     return result

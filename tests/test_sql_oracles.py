@@ -33,6 +33,9 @@ CASES = {
     "temperature_horizon_check": (grid.temperature_horizon_check, grid.TEMPERATURE_HORIZON_CHECK_SQL),
     "forecast_window_bounds": (grid.forecast_window_bounds, grid.FORECAST_WINDOW_BOUNDS_SQL),
     "feature_table_build": (forecast.feature_table_build, grid.FEATURE_ROWS_SQL),
+    "feature_series_replace": (forecast.feature_series_replace, forecast.EXPECTED_FEATURE_BUILDS_SQL),
+    "expected_feature_builds": (forecast.expected_feature_builds, forecast.EXPECTED_FEATURE_BUILDS_SQL),
+    "current_model_versions": (reports.current_model_versions, reports.CURRENT_MODEL_VERSIONS_SQL),
     "training_set_split": (forecast.training_set_split, forecast.TRAINING_SET_SPLIT_SQL),
     "imputed_label_share": (forecast.imputed_label_share, forecast.IMPUTED_LABEL_SHARE_SQL),
     "model_version_lookup": (forecast.model_version_lookup, forecast.MODEL_VERSION_LOOKUP_SQL),

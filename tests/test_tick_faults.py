@@ -26,11 +26,11 @@ def test_tick_isolates_a_broken_model_and_ignores_the_local_zone(spark, sf0001,
         load_model = forest.predict_rows
         broken = []
 
-        def fail_once(path, rows):  # the first region's model can't be read
+        def fail_once(path, rows, carried=()):  # the first region's model can't be read
             if not broken or broken[0] == path:
                 broken[:] = [path]
                 raise OSError("unreadable model " + "x" * 5000)
-            return load_model(path, rows)
+            return load_model(path, rows, carried)
 
         monkeypatch.setattr(forest, "predict_rows", fail_once)
         result = run_tick(spark, state, cd, ct)
