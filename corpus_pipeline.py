@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Spread the documents over shards of equal size."""
-    return resharding.reshard(docs, resharding.hashed_shard())
+    """Spread the documents over shards of equal size, each in the order that they are stored in."""
+    return resharding.reshard(docs, resharding.hashed_shard(), order=resharding.stored_order(docs))
 
 
 STAGES = [

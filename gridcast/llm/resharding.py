@@ -10,7 +10,6 @@ written again.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +30,11 @@ HEADER_BYTES = 16
 BLOCKS_PER_SHARD = 256
 LARGEST_BLOCK = 0.05
 
+# Documents are dealt into lots by their doc_id. Without an order of their own they are
+# numbered by lot, so many lots at a time.
+LOTS = 1 << 20
+LOTS_PER_STRETCH = 1 << 12
+
 
 @dataclass
 class Block:
@@ -38,7 +42,6 @@ class Block:
     bucket: int
     piece: int
     size: int
-    rows: int
     new: int = -1
 
 
@@ -121,29 +124,47 @@ def document_bytes(text: Column) -> Column:
     return (F.octet_length(F.coalesce(text, F.lit(""))) + HEADER_BYTES).cast("long")
 
 
-def _blocks(placed: DataFrame, n_shards: int) -> tuple[list[Block], DataFrame]:
-    """The blocks of all old shards, and the number of pieces of each bucket.
+def _blocks(placed: DataFrame, n_shards: int) -> tuple[list[Block], DataFrame, DataFrame]:
+    """The blocks of all old shards, the number of pieces of each bucket, and the rows of each lot.
 
     There are at most BLOCKS_PER_SHARD blocks for each old shard and 1 / LARGEST_BLOCK
     more for each new one, however many documents there are.
     """
     lots = stored(
-        placed.groupBy("old_shard", "bucket", "lot").agg(F.sum("size").alias("size"), F.count("*").alias("rows")),
+        placed.groupBy("old_shard", "bucket", "lot", "stretch").agg(F.sum("size").alias("size"), F.count("*").alias("rows")),
         "shard-lots",
     )
     total = lots.agg(F.sum("size")).first()[0] or 0
     largest = max(1, int(total / n_shards * LARGEST_BLOCK))
     pieces = lots.groupBy("old_shard", "bucket").agg(F.ceil(F.sum("size") / largest).cast("int").alias("pieces"))
-    blocks = (
-        lots.join(pieces, ["old_shard", "bucket"])
-        .groupBy("old_shard", "bucket", F.pmod("lot", "pieces").alias("piece"))
-        .agg(F.sum("size"), F.sum("rows"))
-        .collect()
+    lots = lots.join(F.broadcast(pieces), ["old_shard", "bucket"]).withColumn("piece", F.pmod("lot", "pieces"))
+    blocks = lots.groupBy("old_shard", "bucket", "piece").agg(F.sum("size")).collect()
+    return [Block(*row) for row in blocks], pieces, lots
+
+
+def _first_slots(lots: DataFrame, plan: DataFrame) -> DataFrame:
+    """(shard, stretch, first_slot): where each stretch begins in each new shard."""
+    before = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lots.join(F.broadcast(plan), ["old_shard", "bucket", "piece"])
+        .groupBy("shard", "stretch")
+        .agg(F.sum("rows").alias("rows"))
+        .select("shard", "stretch", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first_slot"))
     )
-    return [Block(*row) for row in blocks], pieces
 
 
-def reshard(docs: DataFrame, old_shard: Column, n_shards: int = NEW_SHARDS) -> DataFrame:
+def stored_order(docs: DataFrame) -> tuple[Column, Column]:
+    """The order in which the rows of `docs`, read from files, were written: by file, then by row.
+
+    Of two names that number the files of one table, the longer one has the larger number.
+    """
+    name = docs.metadataColumn("_metadata")["file_name"]
+    return F.struct(F.length(name).alias("length"), name.alias("name")), docs.metadataColumn("_metadata")["row_index"]
+
+
+def reshard(
+    docs: DataFrame, old_shard: Column, n_shards: int = NEW_SHARDS, order: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Spread documents evenly by bytes over `n_shards`, moving as few bytes as possible.
 
     `docs` needs doc_id and text; `old_shard` is an expression on it, a number from 0.
@@ -152,31 +173,40 @@ def reshard(docs: DataFrame, old_shard: Column, n_shards: int = NEW_SHARDS) -> D
     old_shard, shard and slot, which counts from 0 in each shard; input columns of these
     names are replaced. Equal texts of one old shard stay together unless they outgrow a
     block. A null text takes its header alone; repeated rows are documents of their own.
+
+    Slots follow `order`, two expressions on `docs`: a stretch, and the place within it.
+    What a shard gets of one stretch is sorted in one task. Without an order, slots
+    follow a hash of the doc_id.
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c not in ("old_shard", "shard", "slot")]
     text = F.coalesce("doc.text", F.lit(""))
-    placed = docs.select(F.struct(*columns).alias("doc"), old_shard.cast("int").alias("old_shard")).select(
-        "doc",
-        "old_shard",
+    lot = F.pmod(F.xxhash64("doc_id", F.lit("lot")), F.lit(LOTS)).cast("int")
+    stretch, place = order or (F.floor(lot / LOTS_PER_STRETCH).cast("int"), F.struct(lot.alias("lot"), "doc_id"))
+    placed = docs.select(
+        F.struct(*columns).alias("doc"),
+        old_shard.cast("int").alias("old_shard"),
+        lot.alias("lot"),
+        stretch.alias("stretch"),
+        place.alias("place"),
+    ).select(
+        "*",
         F.pmod(F.xxhash64(text), F.lit(BLOCKS_PER_SHARD)).cast("int").alias("bucket"),
-        F.pmod(F.xxhash64("doc.doc_id", F.lit("lot")), F.lit(1 << 20)).cast("int").alias("lot"),
         document_bytes(text).alias("size"),
     )
-    blocks, pieces = _blocks(placed, n_shards)
+    blocks, pieces, lots = _blocks(placed, n_shards)
     send_blocks(blocks, np.full(n_shards, -(-sum(b.size for b in blocks) // n_shards)))
-    blocks.sort(key=lambda b: (b.new, b.old, b.bucket, b.piece))
-    rows, filled = [], Counter()
-    for number, b in enumerate(blocks):
-        rows.append((b.old, b.bucket, b.piece, b.new, number, filled[b.new]))
-        filled[b.new] += b.rows
-    plan = spark.createDataFrame(rows, "old_shard int, bucket int, piece int, shard int, block int, first_slot long")
-    within = Window.partitionBy("shard", "block").orderBy("lot", "doc.doc_id")
+    plan = spark.createDataFrame(
+        [(b.old, b.bucket, b.piece, b.new) for b in blocks], "old_shard int, bucket int, piece int, shard int"
+    )
+    first_slots = stored(_first_slots(lots, plan), "first-slots")
+    within = Window.partitionBy("shard", "stretch").orderBy("place")
     moved = (
         placed.join(F.broadcast(pieces), ["old_shard", "bucket"])
         .withColumn("piece", F.pmod("lot", "pieces"))
         .join(F.broadcast(plan), ["old_shard", "bucket", "piece"])
-        .repartitionByRange("shard", "block")
+        .join(first_slots, ["shard", "stretch"])
+        .repartitionByRange("shard", "stretch")
         .withColumn("slot", F.col("first_slot") + F.row_number().over(within) - 1)
         .select("doc.*", "old_shard", "slot", "shard")
     )
