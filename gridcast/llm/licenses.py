@@ -1,8 +1,9 @@
 """Licences stated in documents, recognised sentence by sentence.
 
-A text is cut into sentences, each is normalised and looked up among the known licence
-sentences, and the sequence of identifiers found is matched against ordered rules. Text
-between two recognised sentences does not matter, their order does.
+A text is cut into sentences and each is normalised to lower-case words. A statement such
+as "released under the ..." is followed by the names of licences; the texts of some
+licences are known by their own sentences. The sequence of identifiers found is matched
+against ordered rules. Text between two recognised parts does not matter, their order does.
 """
 
 from __future__ import annotations
@@ -12,78 +13,113 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.tables import read_table
 
-# Identifier: sentences that carry it, normalised to lower-case words.
+# What comes before a licence's name, unless it is denied, and between two names.
+STATEMENT = (
+    r"(?<!\bnot )(?<!\bnot be )(?<!\bnot yet )(?<!\bnever )(?<!\bno longer )(?<!n t )\b"
+    r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|offered|shared|issued|sourced)"
+    r"(?: (?!not )[a-z]+){0,3}? under|modify it under|subject to|covered by|governed by)"
+    r" (?:either |both |one |any )?(?:of )?(?:the )?(?:terms |conditions |terms and conditions )?(?:of )?(?:either )?(?:the |an? )?"
+)
+NEXT_NAME = r"\G(?!^)(?: licen[sc]e)? (?:and or|and|or)(?: under)?(?: the)?(?: terms of)?(?: the)? "
+
+VERSION = r"(?: licen[sc]e)?(?: version| ?v)? ?"
+# A short name counts as a licence's if the word licence, another name or nothing follows.
+SHORT_NAME_END = r"(?: licen[sc]e|(?= (?:or|and|see) |$))"
+
+
+def _gnu(name: str, short: str, version: str) -> tuple[str, str]:
+    """Patterns of a GNU licence: with later versions, and of this version alone."""
+    name = rf"(?:gnu )?(?:{name} public licen[sc]e(?: (?:gnu )?{short})?|{short})"
+    later = r"(?: of the licen[sc]e)?(?: ?\+| (?:or|and) (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?)"
+    publisher = r"(?: as published by the free software foundation)?(?: either)?"
+    after, before = rf"{name}{publisher}{VERSION}{version}", rf"version {version}"
+    return rf"{after}{later}|{before}{later} of the {name}|{before} of the {name}{later}", rf"{after}|{before} of the {name}"
+
+
+GPL2_LATER, GPL2 = _gnu("general", "gpl", "2(?: 0)?")
+GPL3_LATER, GPL3 = _gnu("general", "gpl", "3(?: 0)?")
+LGPL2_LATER, LGPL2 = _gnu("(?:lesser|library) general", "lgpl", "2 1")
+LGPL3_LATER, LGPL3 = _gnu("lesser general", "lgpl", "3(?: 0)?")
+AGPL3_LATER, AGPL3 = _gnu("affero general", "agpl", "3(?: 0)?")
+
+
+def _creative_commons(short: str, long: str, version: str) -> str:
+    return rf"(?:cc|creative commons) (?:{short}|{long})(?: licen[sc]e)?(?: version| v)? ?{version}"
+
+
+SHARE_ALIKE, NON_COMMERCIAL, NO_DERIVATIVES = " share ?alike", " non ?commercial", " no ?deriv(?:ative)?s"
+
+# Identifier: the licence, and its name in a statement. Names of later versions come first.
+NAMES = {
+    "apache-name": ("Apache-2.0", rf"apache(?: software)?{VERSION}2(?: 0)?"),
+    "mit-name": ("MIT", rf"(?:mit|expat)(?: x11| expat)?{SHORT_NAME_END}"),
+    "isc-name": ("ISC", rf"isc{SHORT_NAME_END}"),
+    "bsd2-name": ("BSD-2-Clause", "(?:2|two) clause (?:simplified )?bsd|bsd (?:2|two) clause|simplified bsd"),
+    "bsd3-name": ("BSD-3-Clause", "(?:3|three) clause (?:new |revised |modified )?bsd|bsd (?:3|three) clause|(?:new|revised|modified) bsd"),
+    "mpl2-name": ("MPL-2.0", rf"(?:mozilla public licen[sc]e(?: mpl)?|mpl){VERSION}2(?: 0)?"),
+    "gpl2-later-name": ("GPL-2.0-or-later", GPL2_LATER),
+    "gpl3-later-name": ("GPL-3.0-or-later", GPL3_LATER),
+    "lgpl2-later-name": ("LGPL-2.1-or-later", LGPL2_LATER),
+    "lgpl3-later-name": ("LGPL-3.0-or-later", LGPL3_LATER),
+    "agpl3-later-name": ("AGPL-3.0-or-later", AGPL3_LATER),
+    "gpl2-name": ("GPL-2.0", GPL2),
+    "gpl3-name": ("GPL-3.0", GPL3),
+    "lgpl2-name": ("LGPL-2.1", LGPL2),
+    "lgpl3-name": ("LGPL-3.0", LGPL3),
+    "agpl3-name": ("AGPL-3.0", AGPL3),
+    "cc-by-name": ("CC-BY-4.0", _creative_commons("by", "attribution", "4 0")),
+    "cc-by-sa-name": ("CC-BY-SA-4.0", _creative_commons("by sa", f"attribution{SHARE_ALIKE}", "4 0")),
+    "cc-by-nc-name": ("CC-BY-NC-4.0", _creative_commons("by nc", f"attribution{NON_COMMERCIAL}", "4 0")),
+    "cc-by-nd-name": ("CC-BY-ND-4.0", _creative_commons("by nd", f"attribution{NO_DERIVATIVES}", "4 0")),
+    "cc-by-nc-sa-name": ("CC-BY-NC-SA-4.0", _creative_commons("by nc sa", f"attribution{NON_COMMERCIAL}{SHARE_ALIKE}", "4 0")),
+    "cc-by-nc-nd-name": ("CC-BY-NC-ND-4.0", _creative_commons("by nc nd", f"attribution{NON_COMMERCIAL}{NO_DERIVATIVES}", "4 0")),
+    "cc0-name": ("CC0-1.0", "(?:creative commons )?cc0(?: 1 0)?|creative commons zero"),
+}
+
+# Identifier: a sentence, or its telling part, of a licence's own text.
 SENTENCES = {
-    "apache-name": ("licensed under the apache license version 2 0",),
-    "apache-name-long": ("licensed under the apache license version 2 0 the license",),
-    "apache-comply": ("you may not use this file except in compliance with the license",),
-    "apache-as-is": (
-        "unless required by applicable law or agreed to in writing software distributed under the license is"
-        " distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    ),
-    "mit-name": ("released under the mit license", "licensed under the mit license"),
-    "mit-grant": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-        " documentation files the software to deal in the software without restriction including without limitation"
-        " the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to"
-        " permit persons to whom the software is furnished to do so subject to the following conditions",
-    ),
-    "mit-notice": (
-        "the above copyright notice and this permission notice shall be included in all copies or substantial"
-        " portions of the software",
-    ),
-    "gpl3-name": ("this work is licensed under the gnu general public license version 3",),
-    "gpl-redistribute-3": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
-        " public license as published by the free software foundation either version 3 of the license or at your"
-        " option any later version",
-    ),
-    "gpl-redistribute-2": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
-        " public license as published by the free software foundation either version 2 of the license or at your"
-        " option any later version",
-    ),
-    "gpl-no-warranty": (
-        "this program is distributed in the hope that it will be useful but without any warranty without even the"
-        " implied warranty of merchantability or fitness for a particular purpose",
-    ),
-    "bsd-redistribute": (
-        "redistribution and use in source and binary forms with or without modification are permitted provided that"
-        " the following conditions are met",
-    ),
-    "bsd-endorse": (
-        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
-        " products derived from this software without specific prior written permission",
-    ),
-    "cc-by-nc-name": ("licensed under cc by nc 4 0",),
-    "cc-by-name": ("licensed under cc by 4 0",),
-    "cc-by-sa-name": ("licensed under cc by sa 4 0",),
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+    " documentation files the software to deal in the software without restriction",
+    "mit-notice": "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included"
+    " in all copies or substantial portions of the software",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is"
+    " hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-redistribute": "redistribution and use in source and binary forms with or without modification are permitted"
+    " provided that the following conditions are met",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd-endorse": "neither the name of (?:[^ ]+ ){1,15}?may be used to endorse or promote products derived from this software",
+    "bsd-as-is": "this software is provided by (?:[^ ]+ ){1,15}?as is and any express or implied warranties",
 }
 
 # Licence, and the identifiers that must follow each other.
 RULES = (
-    ("Apache-2.0", ("apache-name",)),
-    ("Apache-2.0", ("apache-name-long", "apache-comply")),
-    ("MIT", ("mit-name",)),
+    *((license, (name,)) for name, (license, _) in NAMES.items()),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("GPL-3.0", ("gpl3-name",)),
-    ("GPL-3.0-or-later", ("gpl-redistribute-3", "gpl-no-warranty")),
-    ("GPL-2.0-or-later", ("gpl-redistribute-2", "gpl-no-warranty")),
+    ("ISC", ("isc-grant",)),
     ("BSD-3-Clause", ("bsd-redistribute", "bsd-endorse")),
-    ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
-    ("CC-BY-4.0", ("cc-by-name",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
+    ("BSD-3-Clause", ("bsd-redistribute", "bsd-binary", "bsd-endorse")),
+    ("BSD-2-Clause", ("bsd-redistribute", "bsd-binary", "bsd-as-is")),
 )
 
-# A sentence ends at its mark, or at a line end unless the next line goes on in lower case.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*(?![a-z(\s])"
+# A sentence ends at its mark, unless a small letter or a number follows, or at a line without words.
+SENTENCE_END = r"(?<=[.!?])\s++(?![a-z0-9])|\n[^\p{L}\p{N}\n]*+\n"
+# "License: MIT" states a licence too, and so does its form in source files.
+LABEL = r"(?i)\blicen[sc]e(?:-identifier)?:\s"
+
+WORD_END = r"(?![\p{L}\p{N}])"
+_ANY_NAME = "|".join(f"(?:{name}){WORD_END}" for _, name in NAMES.values())
+_ANY_SENTENCE = "|".join(SENTENCES.values())
+RECOGNISED = rf"(?:(?:{STATEMENT}|{NEXT_NAME})(?=(?:{_ANY_NAME}))|\b(?=(?:{_ANY_SENTENCE})\b))({_ANY_NAME}|{_ANY_SENTENCE})"
 
 
 def recognised_sentences(text: Column) -> Column:
-    """Identifiers of the known licence sentences in a text, in its order."""
-    known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
-    normal = lambda sentence: F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.filter(F.transform(F.split(text, SENTENCE_END), lambda s: F.element_at(known, normal(s))), lambda x: x.isNotNull())
+    """Identifiers of the licence names and sentences recognised in a text, in its order."""
+    known = {name: pattern for name, (_, pattern) in NAMES.items()} | SENTENCES
+    identifier = lambda found: F.coalesce(*(F.when(found.rlike(f"^(?:{pattern})$"), name) for name, pattern in known.items()))
+    labelled = lambda sentence: F.regexp_replace(sentence, LABEL, " licensed under ")
+    normal = lambda sentence: F.trim(F.regexp_replace(F.lower(labelled(sentence)), r"[^\p{L}\p{N}+]+", " "))
+    found = lambda sentence: F.regexp_extract_all(normal(sentence), F.lit(RECOGNISED), F.lit(1))
+    return F.transform(F.flatten(F.transform(F.split(text, SENTENCE_END), found)), identifier)
 
 
 def stated_licenses(docs: DataFrame) -> DataFrame:
