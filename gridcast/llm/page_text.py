@@ -24,14 +24,14 @@ from gridcast.llm.tables import read_table
 PIECES = re.compile(
     r"""(?P<text>[^<]+)
     |<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|head|title|noscript|template|iframe|object|svg|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|style|title|noscript|template|iframe|object|svg|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)
     |(?P<sign><)""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
@@ -52,7 +52,8 @@ BOILERPLATE_NAMES = re.compile(
     r"legal|disclaimer|complementary|contentinfo|navigation)(?=$|[\s_-])",
     re.IGNORECASE,
 )
-BOILERPLATE = -40.0
+# Final for all that is inside. The weaker sign, a name or a form around half the page, gives way to an article or main element.
+BOILERPLATE, LIKELY_BOILERPLATE = -40.0, -39.0
 IN_LINKS = -6.0
 PER_WORD, MOST_WORDS = 0.1, 40
 BIAS = -1.0
@@ -81,11 +82,20 @@ def _evidence(tag: str, attributes: str, around: float) -> float:
     """What being inside this element says, given what is around it."""
     if around <= BOILERPLATE:
         return around
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
+    names, hidden = "", False
+    if attributes.strip(" /"):
+        values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or NOT_DISPLAYED.search(values.get("style", ""))
+    content = max(around, CONTAINER.get(tag, 0.0), CONTAINER["main"] if CONTENT_NAMES.search(names) else 0.0)
+    if tag in ("html", "body"):  # their names tell of the page's layout
+        return content
     in_article = around >= CONTAINER["article"]
-    if (tag in BOILERPLATE_TAGS and not (tag == "header" and in_article)) or BOILERPLATE_NAMES.search(names) or HIDDEN.search(attributes):
+    if hidden or (tag in BOILERPLATE_TAGS and tag != "form" and not (tag == "header" and in_article)):
         return BOILERPLATE
-    return max(around, CONTAINER.get(tag, 0.0), CONTAINER["main"] if CONTENT_NAMES.search(names) else 0.0)
+    if tag == "form" or BOILERPLATE_NAMES.search(names):
+        return BOILERPLATE if in_article else LIKELY_BOILERPLATE
+    return around if around == LIKELY_BOILERPLATE and tag not in ("article", "main") else content
 
 
 def blocks_of(page: str) -> list[Block]:
