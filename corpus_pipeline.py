@@ -7,6 +7,7 @@ decisions leave them. Between stages the documents are written and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.llm import curriculum, decontamination, quality, resharding, simhash
 from gridcast.llm.tables import read_table, stored
@@ -17,18 +18,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.judge(docs, read_table(spark, data_dir, "labels")).where("kept").select("doc.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(doc, row): every row with a number of its own, written so that it stays the same.
+
+    A doc_id can't tell rows apart: it may be null, or repeated with another text.
+    """
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed-documents")
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    repeated = stored(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest doc_id; null comes last."""
+    keyed = _keyed(docs)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = simhash.near_duplicates(keyed.select(key.alias("doc_id"), "doc.text"))
+    repeated = stored(groups.where("doc_id.row != component_id.row").select("doc_id.row"), "near-duplicates")
+    return keyed.join(repeated, "row", "left_anti").select("doc.*")
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.contained_items(docs, read_table(spark, data_dir, "benchmark"))
-    leaking = stored(leaks.select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows that hold a benchmark item."""
+    keyed = _keyed(docs)
+    texts = keyed.select(F.col("row").alias("doc_id"), "doc.text")
+    leaks = decontamination.contained_items(texts, read_table(spark, data_dir, "benchmark"))
+    leaking = stored(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaking-documents")
+    return keyed.join(leaking, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
