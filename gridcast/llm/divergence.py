@@ -10,87 +10,132 @@ source never uses are what its bitmaps leave over.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from gridcast.llm.tables import read_table, stored
 
-# Terms consist of Latin letters and characters outside ASCII.
-NOT_IN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are made of ASCII letters, in lower case, and of all bytes beyond ASCII; all else separates them.
+TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)).lower()
+# Documents that a task counts at once, and counts that it holds before it passes on their sums.
+DOCUMENTS_AT_ONCE, COUNTS_HELD = 2000, 2_000_000
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 
-# What a term counts before it is seen, and what all shares add up to.
+# What a term counts before it is seen.
 UNSEEN = 5
-SHARE_UNIT = 1_000_000_000
-
-# Terms in a bitmap, sources that are compared at once, and counts that are.
-BITMAP_TERMS, SOURCES_AT_ONCE, COUNTS_AT_ONCE = 1024, 64, 64
-
 
-def lower_ascii(text: Column) -> Column:
-    """A to Z in lower case, all else as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# Terms in a bitmap, and sources that are compared at once.
+BITMAP_TERMS, SOURCES_AT_ONCE = 1024, 64
 
 
 def share(count: Column | str, total: Column | str, n_terms: Column | str) -> Column:
-    """1 + a term's share of all terms, UNSEEN added to each, in billionths rounded down; exact."""
-    exact = [F.col(x).cast("decimal(19,0)") if isinstance(x, str) else x.cast("decimal(19,0)") for x in (count, total, n_terms)]
-    whole = F.call_function("div", F.lit(SHARE_UNIT) * (exact[0] + UNSEEN), exact[1] + UNSEEN * exact[2])
-    return (whole + 1).cast("long")
+    """1 + a term's share of all terms, UNSEEN added to each, in billionths rounded down.
+
+    Exact for up to nine quadrillion terms: the division yields three digits at a time.
+    """
+    count, total, n_terms = (F.col(x) if isinstance(x, str) else x for x in (count, total, n_terms))
+    rest, whole, result = count + UNSEEN, total + UNSEEN * n_terms, F.lit(1)
+    for unit in (1_000_000, 1_000, 1):
+        result += unit * F.call_function("div", rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return result.cast("long")
+
+
+def _counted(docs: pa.RecordBatch) -> pa.Table:
+    """The term counts of some documents."""
+    plain = pa.array([text.translate(TERM_BYTES) for text in docs["text"].to_pylist()], pa.large_binary())
+    words = pc.ascii_split_whitespace(plain.cast(pa.large_string()))
+    encoded = words.flatten().dictionary_encode()
+    n_terms = max(1, len(encoded.dictionary))
+    groups: dict[tuple[str, str], int] = {}
+    group_of = np.array([groups.setdefault(g, len(groups)) for g in zip(docs["lang"].to_pylist(), docs["source"].to_pylist())], np.int64)
+    in_document, uses = np.unique(
+        pc.list_parent_indices(words).to_numpy() * n_terms + encoded.indices.to_numpy(), return_counts=True
+    )
+    doc, term = np.divmod(in_document, n_terms)
+    in_group, at, n_docs = np.unique(group_of[doc] * n_terms + term, return_inverse=True, return_counts=True)
+    group, term = np.divmod(in_group, n_terms)
+    names = [pa.array([g[i] for g in groups], pa.string()).take(pa.array(group)) for i in (0, 1)]
+    count = np.bincount(at, uses, len(in_group)).astype(np.int64)
+    terms = encoded.dictionary.take(pa.array(term)).cast(pa.string())
+    table = pa.table([*names, terms, pa.array(count), pa.array(n_docs)], names=["lang", "source", "term", "count", "n_docs"])
+    return table.filter(pc.not_equal(table["term"], ""))  # white space at the ends
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, count, n_docs): uses of each term in each group, and the documents with it."""
-    words = F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), NOT_IN_TERMS), "")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                held.append(_counted(batch.slice(at, DOCUMENTS_AT_ONCE)))
+                if sum(map(len, held)) > COUNTS_HELD:
+                    yield from _added_up(held)
+                    held.clear()
+        if held:
+            yield from _added_up(held)
+
+    def _added_up(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(held).group_by(["lang", "source", "term"]).aggregate([("count", "sum"), ("n_docs", "sum")])
+        return sums.rename_columns(["lang", "source", "term", "count", "n_docs"]).to_batches()
+
     return (
-        docs.select("lang", "source", words.alias("words"))
-        .select("lang", "source", F.explode(F.array(
-            F.struct(F.col("words").alias("terms"), F.lit(0).alias("once")),
-            F.struct(F.array_distinct("words").alias("terms"), F.lit(1).alias("once")),
-        )).alias("x"))
-        .select("lang", "source", F.explode("x.terms").alias("term"), "x.once")
+        docs.select("lang", "source", F.col("text").cast("binary"))
+        .mapInArrow(count, "lang string, source string, term string, count long, n_docs long")
         .groupBy("lang", "source", "term")
-        .agg(F.sum(1 - F.col("once")).alias("count"), F.sum("once").alias("n_docs"))
+        .agg(F.sum("count").alias("count"), F.sum("n_docs").alias("n_docs"))
     )
 
 
+@dataclass
+class Levels:
+    """The bitmaps of some sources, sorted by source and count, each source's count of zero first."""
+
+    sources: np.ndarray
+    starts: np.ndarray
+    shares: np.ndarray
+    bitmaps: np.ndarray  # a row for each word of 64 terms, a column for each source and count
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame, n_terms: int) -> Levels:
+        rows = rows.sort_values(["source", "count"])
+        source, count = rows["source"].to_numpy(), rows["count"].to_numpy()
+        new_source = np.r_[True, source[1:] != source[:-1]]
+        new = new_source | np.r_[True, count[1:] != count[:-1]]
+        bitmaps = np.zeros((BITMAP_TERMS // 64, new.sum()), np.uint64)
+        bitmaps[rows["word"].to_numpy(), np.cumsum(new) - 1] = rows["bits"].to_numpy().view(np.uint64)
+        sizes, starts = np.bitwise_count(bitmaps).sum(axis=0, dtype=np.int64), np.flatnonzero(new_source[new])
+        sizes[starts] = n_terms - np.add.reduceat(sizes, starts)
+        return cls(source[new_source], starts, rows["share"].to_numpy()[new], bitmaps, sizes)
+
+
 def _distances(rows: pd.DataFrame) -> pd.DataFrame:
     """The summed distances between all sources on the left and all on the right, over one set of terms."""
-    n_terms, width = int(rows["n_terms"].iloc[0]), BITMAP_TERMS // 64
-
-    def levels(side: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """By source: the share of each count, that of zero first, and the bitmaps of the others."""
-        found = {}
-        for source, own in side.groupby("source", sort=False):
-            shares = own.loc[own["count"] == 0, "share"].to_numpy()
-            own = own[own["count"] > 0]
-            counts, at = np.unique(own["count"].to_numpy(), return_inverse=True)
-            bitmaps, level_share = np.zeros((len(counts), width), np.uint64), np.zeros(len(counts), np.int64)
-            bitmaps[at, own["word"].to_numpy()] = own["bits"].to_numpy().view(np.uint64)
-            level_share[at] = own["share"].to_numpy()
-            found[source] = np.r_[shares[:1], level_share], bitmaps
-        return found
-
-    left, right = levels(rows[rows["on_left"]]), levels(rows[~rows["on_left"]])
+    n_terms = int(rows["n_terms"].iloc[0])
+    left, right = (Levels.of(rows[rows["on_left"] == side], n_terms) for side in (True, False))
     result = []
-    for a, (shares_a, bitmaps_a) in left.items():
-        sizes_a = np.bitwise_count(bitmaps_a).sum(axis=1, dtype=np.int64)
-        for b, (shares_b, bitmaps_b) in right.items():
-            if a == b:
-                continue
-            cells = np.zeros((len(shares_a), len(shares_b)), np.int64)
-            for at in range(0, len(bitmaps_a), COUNTS_AT_ONCE):
-                common = bitmaps_a[at : at + COUNTS_AT_ONCE, None] & bitmaps_b[None]
-                cells[1 + at : 1 + at + len(common), 1:] = np.bitwise_count(common).sum(axis=2, dtype=np.int64)
-            cells[1:, 0] = sizes_a - cells[1:, 1:].sum(axis=1)
-            cells[0, 1:] = np.bitwise_count(bitmaps_b).sum(axis=1, dtype=np.int64) - cells[1:, 1:].sum(axis=0)
-            cells[0, 0] = n_terms - cells.sum()
-            result.append((a, b, int((cells * np.abs(shares_a[:, None] - shares_b[None])).sum())))
-    return pd.DataFrame(result, columns=["source", "item", "value"]).assign(lang=rows["lang"].iloc[0])
+    for source, start, end in zip(left.sources, left.starts, [*left.starts[1:], len(left.shares)]):
+        cells = np.zeros((end - start, len(right.shares)), np.int64)
+        for own, others in zip(left.bitmaps[:, start:end], right.bitmaps):
+            cells += np.bitwise_count(own[:, None] & others)
+        # What no bitmap of the other source has, it never uses; the same holds for the source itself.
+        cells[:, right.starts] = left.sizes[start:end, None] - np.add.reduceat(cells, right.starts, axis=1)
+        cells[0] = right.sizes - cells[1:].sum(axis=0)
+        apart = (cells * np.abs(left.shares[start:end, None] - right.shares)).sum(axis=0)
+        result.append(pd.DataFrame({"source": source, "item": right.sources, "value": np.add.reduceat(apart, right.starts)}))
+    result = pd.concat(result).assign(lang=rows["lang"].iloc[0])
+    return result[result["source"] != result["item"]]
 
 
 def vocabulary_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -126,7 +171,7 @@ def vocabulary_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, t
     )
     placed = stored(placed, "numbered-terms")
     vocabulary = placed.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_count").alias("lang_total"))
-    used = counts.join(placed, ["lang", "term"])
+    used = stored(counts.drop("n_docs").join(placed, ["lang", "term"]), "kept-term-counts")
     totals = used.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     blocks = groups.groupBy("lang").agg(F.ceil(F.count("*") / SOURCES_AT_ONCE).alias("blocks"))
     groups = stored(
