@@ -25,8 +25,8 @@ from gridcast.llm.tables import read_table, stored
 
 # Terms are made of ASCII letters, in lower case, and of all bytes beyond ASCII; all else separates them.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)).lower()
-# Documents that a task counts at once, and counts that it holds before it passes on their sums.
-DOCUMENTS_AT_ONCE, COUNTS_HELD = 2000, 2_000_000
+# Bytes of text that a task counts at once, and counts that it holds before it adds them up.
+BYTES_AT_ONCE, COUNTS_HELD = 1 << 22, 400_000
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 
@@ -71,23 +71,30 @@ def _counted(docs: pa.RecordBatch) -> pa.Table:
     return table.filter(pc.not_equal(table["term"], ""))  # white space at the ends
 
 
+def _pieces(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces of about BYTES_AT_ONCE, each of whole documents."""
+    piece = np.cumsum(pc.binary_length(docs["text"]).to_numpy(zero_copy_only=False).astype(np.int64)) // BYTES_AT_ONCE
+    bounds = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1], True]).tolist()
+    return (docs.slice(a, b - a) for a, b in zip(bounds, bounds[1:]))
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, count, n_docs): uses of each term in each group, and the documents with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in batches:
-            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                held.append(_counted(batch.slice(at, DOCUMENTS_AT_ONCE)))
-                if sum(map(len, held)) > COUNTS_HELD:
-                    yield from _added_up(held)
-                    held.clear()
+        for piece in (piece for batch in batches if batch.num_rows for piece in _pieces(batch)):
+            held.append(_counted(piece))
+            if sum(map(len, held)) > COUNTS_HELD:
+                held = [_added_up(held)]
+                if len(held[0]) > COUNTS_HELD // 2:
+                    yield from held.pop().to_batches()
         if held:
-            yield from _added_up(held)
+            yield from _added_up(held).to_batches()
 
-    def _added_up(held: list[pa.Table]) -> list[pa.RecordBatch]:
+    def _added_up(held: list[pa.Table]) -> pa.Table:
         sums = pa.concat_tables(held).group_by(["lang", "source", "term"]).aggregate([("count", "sum"), ("n_docs", "sum")])
-        return sums.rename_columns(["lang", "source", "term", "count", "n_docs"]).to_batches()
+        return sums.rename_columns(["lang", "source", "term", "count", "n_docs"])
 
     return (
         docs.select("lang", "source", F.col("text").cast("binary"))

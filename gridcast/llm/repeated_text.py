@@ -32,7 +32,9 @@ HASH_FACTOR = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
 
 # Windows whose places are chosen at once, contexts in a run, and text for each part of the exchange.
-SLICE, RUN_CONTEXTS, PART_BYTES = 1 << 20, 400_000, 1 << 25
+SLICE, RUN_CONTEXTS, PART_BYTES = 1 << 19, 150_000, 1 << 24
+# Contexts of a run that are unpacked at a time.
+UNPACKED = 1024
 
 NO_ID = (1 << 63) - 1
 FOUND = "doc long, key long, spans array<long>"
@@ -85,7 +87,11 @@ class Run:
         shared, lengths, after = np.frombuffer(raw, np.uint8, 3 * n, at).reshape(3, -1)
         self.bytes = raw
         ends = at + 3 * n + np.cumsum(lengths.astype(np.int64) - shared)
-        self.rows = zip(shared.tolist(), ends.tolist(), docs[0, doc].tolist(), docs[1, doc].tolist(), start.tolist(), after.tolist())
+        self.rows = (
+            row
+            for i in range(0, n, UNPACKED)
+            for row in zip(*(x[i : i + UNPACKED].tolist() for x in (shared, ends)), *docs[:, doc[i : i + UNPACKED]].tolist(), *(x[i : i + UNPACKED].tolist() for x in (start, after)))
+        )
         self.at, self.context, self.shared, self.row = at + 3 * n, b"", 0, None
 
     def step(self) -> bool:
@@ -249,7 +255,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             contexts.clear(), numbers.clear()
 
         for batch in batches:
-            for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, key, text in ([value.as_py() for value in row] for row in zip(*batch.columns)):
                 letters = np.frombuffer(text, np.uint8)
                 for at in range(0, len(text) - length + 1, SLICE):
                     place, first, last, hashes = chosen_places(letters[at : at + SLICE + length - 1], length)
