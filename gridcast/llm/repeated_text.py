@@ -119,7 +119,7 @@ def packed_run(contexts: list[bytes], docs: np.ndarray, starts: np.ndarray, afte
         shared.astype(np.uint8).tobytes(), lengths.astype(np.uint8).tobytes(), after.astype(np.uint8).tobytes(), tails,
     ])
     head = np.array([len(contexts), listed.shape[1], len(raw)], np.int64).tobytes()
-    return head + pa.compress(raw, "zstd", asbytes=True)
+    return head + pa.Codec("zstd", compression_level=3).compress(raw, asbytes=True)
 
 
 def merged(runs: list[Run]) -> Iterator[tuple[int, Run]]:
