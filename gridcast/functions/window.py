@@ -82,6 +82,18 @@ class ForecastWindow:
         }
 
 
+# The partition column of tables kept by day: the UTC date of a row's time.
+DAY = "day"
+
+
+def between(df: DataFrame, first_us: int, last_us: int, ts: str = "ts") -> DataFrame:
+    """Rows from one time to another, both included; of a table kept by day only those days are read."""
+    rows = df.where(F.col(ts).between(micros_lit(first_us), micros_lit(last_us)))
+    if DAY not in df.columns:
+        return rows
+    return rows.where(F.col(DAY).between(*(from_micros(us).date().isoformat() for us in (first_us, last_us))))
+
+
 # The shortest of the load lags that the forests predict from.
 SMALLEST_LAG_MINUTES = 6 * 60
 

@@ -21,19 +21,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.timecols import hour_floor, on_grid
-from gridcast.functions.window import ForecastWindow, slot_sequence
+from gridcast.functions.window import ForecastWindow, between, slot_sequence
 
 KIND_SLOT, KIND_LOAD, KIND_TEMP = 0, 1, 2
 
 
 def history_rows(cd: DataFrame, w: ForecastWindow) -> DataFrame:
     """CD rows with ``start <= ts <= end``, any minute."""
-    return cd.where(F.col("ts").between(w.start(), w.end()))
+    return between(cd, w.start_us, w.end_us)
 
 
 def window_temperatures(ct: DataFrame, w: ForecastWindow) -> DataFrame:
     """CT rows with ``start <= ts <= score_end`` on the raw time."""
-    return ct.where(F.col("ts").between(w.start(), w.score_end()))
+    return between(ct, w.start_us, w.score_end_us)
 
 
 def hour_conflicts(ct: DataFrame) -> DataFrame:

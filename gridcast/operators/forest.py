@@ -1,8 +1,7 @@
 """One regression forest per region, with MLlib.
 
-MLlib has no grouped fit, so each region is fitted as its own distributed
-MLlib job; a small thread pool keeps several fits in flight at once. A fit
-reads only its region's rows (the feature table is partitioned by region),
+MLlib has no grouped fit, so each region is fitted by MLlib jobs of its own, a
+fixed number of regions at a time; regions are scored together. A fit reads only its region's rows (the feature table is partitioned by region),
 in a fixed order in one partition, so the same rows and seed always give the
 same forest.
 """
@@ -10,15 +9,17 @@ same forest.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.schemas import PREDICTORS
+from gridcast.session import in_parallel
 
 # Forest settings: fixed, with a fixed seed, so that reruns agree.
 FOREST_PARAMS = dict(
@@ -29,6 +30,9 @@ FOREST_PARAMS = dict(
     seed=20240229,
 )
 
+# Regions that one job scores and writes.
+SCORED_TOGETHER = 64
+
 
 def complete_rows(df: DataFrame, label: str = "load", predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """Rows whose label and every predictor are present."""
@@ -71,12 +75,11 @@ def train_forests(
     regions: Sequence[str],
     path_of,
     params: dict | None = None,
-    threads: int = 1,
 ) -> list[FitOutcome]:
     """Fit a forest for each region; a failing fit is reported, not raised.
 
     ``train_rows_of(region)`` gives the region's complete training rows and
-    ``path_of(region)`` where its model goes. ``threads`` fits run at once.
+    ``path_of(region)`` where its model goes.
     """
 
     def one(region: str) -> FitOutcome:
@@ -87,8 +90,7 @@ def train_forests(
         except Exception as exc:
             return FitOutcome(region, None, f"training failed: {type(exc).__name__}: {exc}")
 
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        return list(pool.map(one, regions))
+    return in_parallel(SparkSession.active(), one, regions)
 
 
 def predict_rows(model_path: str, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -99,21 +101,37 @@ def predict_rows(model_path: str, rows: DataFrame, carried: Sequence[str] = ())
 
 
 def predict_regions(
-    paths: dict[str, str], rows: DataFrame, folder_of, threads: int = 1, carried: Sequence[str] = ()
-) -> dict[str, str | None]:
-    """Score each region's rows with its own stored forest, and write them.
+    paths: dict[str, str], rows: DataFrame, out: str, carried: Sequence[str] = ()
+) -> tuple[dict[str, str | None], list[str]]:
+    """Score each region's rows with its own stored forest, and write them in new folders under ``out``.
 
-    ``folder_of(region)`` is where the region's predictions go. Returns each region's
-    error, None for success; a model that can't be read fails its region alone.
+    Returns each region's error, None for success, and the folders. Many regions are
+    written by one job; if it fails, each of them gets its own, so that a model that
+    can't be read or applied fails its region alone.
     """
+    errors: dict[str, str | None] = dict.fromkeys(paths)
+    folders: list[str] = []
 
-    def one(region: str) -> str | None:
+    def attempt(region: str, work):
         try:
-            scored = predict_rows(paths[region], rows.where(F.col("region") == region), carried)
-            scored.drop("region").write.parquet(folder_of(region))
-            return None
+            return work()
         except Exception as exc:
-            return f"predicting failed: {type(exc).__name__}: {exc}"
+            errors[region] = f"predicting failed: {type(exc).__name__}: {exc}"
+
+    def scored(region: str) -> DataFrame | None:
+        return attempt(region, lambda: predict_rows(paths[region], rows.where(F.col("region") == region), carried))
 
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        return dict(zip(paths, pool.map(one, paths)))
+    def write(predictions: DataFrame, name: str) -> None:
+        predictions.coalesce(1).write.parquet(f"{out}/{name}")
+        folders.append(f"{out}/{name}")
+
+    for number, regions in enumerate(batched(paths, SCORED_TOGETHER)):
+        parts = {r: part for r, part in zip(regions, in_parallel(rows.sparkSession, scored, regions)) if part is not None}
+        if not parts:
+            continue
+        try:
+            write(reduce(DataFrame.unionByName, parts.values()), f"regions-{number}")
+        except Exception:
+            for i, (region, part) in enumerate(parts.items()):
+                attempt(region, lambda: write(part, f"regions-{number}-{i}"))
+    return errors, folders

@@ -19,8 +19,10 @@ from gridcast.functions.timecols import SLOT_MICROS
 from gridcast.functions.window import forecast_window, latest_micros, slot_sequence
 from gridcast.operators.align import conflicting_regions, impute_seasonal
 from gridcast.operators.forest import complete_rows
-from gridcast.plans.feeds import demand_feed_merge, weather_feed_merge
+from gridcast.operators.pooled import fit_pooled, load_levels, predict_pooled
+from gridcast.plans.feeds import store_demand, store_temperature
 from gridcast.plans.grid import GRID_SQL, STANDARD_WINDOW_SQL, dense_grid, features_of, window_inputs
+from gridcast.plans.store import read_day_table
 from gridcast.plans.tick import (
     STEP_PUBLISHING,
     ForecastState,
@@ -28,6 +30,7 @@ from gridcast.plans.tick import (
     log_frame,
     lookup_models,
     open_state,
+    publish,
     run_tick,
     score_step,
 )
@@ -37,8 +40,10 @@ from gridcast.sources.tables import read_table
 
 def stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Merge both feeds into current tables on disk and return them."""
-    use_utc(spark)
-    return demand_feed_merge(spark, data_dir), weather_feed_merge(spark, data_dir)
+    return (
+        read_day_table(spark, store_demand(spark, data_dir), schemas.CURRENT_DEMAND, with_day=True),
+        read_day_table(spark, store_temperature(spark, data_dir), schemas.CURRENT_TEMPERATURE, with_day=True),
+    )
 
 
 def tick_over(spark: SparkSession, data_dir: str, label: str, through: int = 4) -> tuple[ForecastState, TickResult]:
@@ -168,6 +173,29 @@ def forecast_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, result)
 
 
+def pooled_tick(spark: SparkSession, state: ForecastState, result: TickResult) -> DataFrame:
+    """Forecast all regions of a tick whose features are built with one model, and publish that."""
+    w = result.window
+    features = state.read_features(spark).where(F.col("region").isin(result.built))
+    train = complete_rows(features.where(F.col("ts") < w.score_start()))
+    out = f"{state.root}/pooled"
+    load_levels(train).write.parquet(f"{out}/levels")
+    levels = spark.read.parquet(f"{out}/levels")
+    if levels.isEmpty():
+        return spark.createDataFrame([], schemas.PUBLISHED_FORECASTS)
+    horizon = features.where(F.col("ts") >= w.score_start())
+    predict_pooled(fit_pooled(train, levels), horizon, levels).write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    publish(spark, state, predictions)
+    return predictions
+
+
+def pooled_region_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next six hours of every region, forecast by one model of all regions together: region, ts, load."""
+    state, result = tick_over(spark, data_dir, "pooled", through=1)
+    return pooled_tick(spark, state, result).select("region", "ts", "load")
+
+
 def forecast_tick_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each step of one complete tick took, and its share of the time between ticks.
 

@@ -36,7 +36,10 @@ from gridcast.plans.feeds import (
     CURRENT_DEMAND_SQL,
     CURRENT_TEMPERATURE_SQL,
     current_demand,
+    current_demand_of,
     current_temperature,
+    screened_load,
+    screened_weather,
 )
 from gridcast.schemas import LAG_COLUMNS
 from gridcast.session import use_utc
@@ -53,8 +56,11 @@ class WindowInputs:
 
 def window_inputs(spark: SparkSession, data_dir: str) -> WindowInputs:
     use_utc(spark)
-    cd = current_demand(spark, data_dir)
-    return WindowInputs(cd, current_temperature(spark, data_dir), regions_of(cd), window_from_data(cd))
+    valid, _ = screened_load(spark, data_dir)
+    # The newest rows per key have the same regions and times as all valid ones, which need no ranking.
+    return WindowInputs(
+        current_demand_of(valid), current_temperature(spark, data_dir), regions_of(valid), window_from_data(valid)
+    )
 
 
 def inputs_from(cd: DataFrame, ct: DataFrame, window: ForecastWindow | None = None) -> WindowInputs:
@@ -158,8 +164,8 @@ def weather_hour_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest time in the current demand table and in the current temperature table."""
     use_utc(spark)
-    d = current_demand(spark, data_dir).agg(F.max("ts").alias("latest_demand_ts"))
-    t = current_temperature(spark, data_dir).agg(F.max("ts").alias("latest_temperature_ts"))
+    d = screened_load(spark, data_dir)[0].agg(F.max("ts").alias("latest_demand_ts"))
+    t = screened_weather(spark, data_dir)[0].agg(F.max("ts").alias("latest_temperature_ts"))
     return d.crossJoin(t)
 
 

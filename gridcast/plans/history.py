@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridcast import schemas
 from gridcast.functions.timecols import HOUR_MICROS, SLOT_MICROS
@@ -52,7 +53,8 @@ def weather_seed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return parse_seed(_lines(spark, data_dir), WEATHER_SEED)
 
 
-def _write_seed(spark: SparkSession, label: str, seed: DataFrame, quarantine: DataFrame, schema) -> DataFrame:
+def write_seed(spark: SparkSession, label: str, seed: DataFrame, quarantine: DataFrame, schema) -> DataFrame:
+    """Store a parsed seed and its quarantine, and read the seed table back."""
     folder = new_run_folder(spark, label)
     write_table(quarantine, f"{folder}/quarantine")
     write_table(seed, f"{folder}/seed")
@@ -63,14 +65,14 @@ def load_seed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the load history file into the demand seed table (ts, region, load, line_id),
     quarantining malformed lines and lines that repeat a key."""
     seed, quarantine = load_seed(spark, data_dir)
-    return _write_seed(spark, "demand-seed", seed, quarantine, schemas.DEMAND_SEED)
+    return write_seed(spark, "demand-seed", seed, quarantine, schemas.DEMAND_SEED)
 
 
 def weather_seed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the weather history file into the temperature seed table
     (ts, region, temperature, flag, line_id), with the same quarantine."""
     seed, quarantine = weather_seed(spark, data_dir)
-    return _write_seed(spark, "temperature-seed", seed, quarantine, schemas.TEMPERATURE_SEED)
+    return write_seed(spark, "temperature-seed", seed, quarantine, schemas.TEMPERATURE_SEED)
 
 
 def seed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,34 +115,32 @@ def seed_rebase_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
-def _backfill(spark, seed, table, schema, value_cols, target_us):
+def backfill(spark: SparkSession, seed: DataFrame, table: str, schema: StructType, target_us: int) -> DataFrame:
+    """Shift a seed so that its latest time is the target, upsert it into the current table and return that.
+
+    The table is created where there is none. Seed rows have no reading id or arrival time.
+    """
     offset = rebase_offset_micros(seed, target_us)
-    shifted = rebase_series(seed, offset or 0).select("ts", "region", *value_cols)
-    if offset is not None:
-        merge_into_day_table(spark, table, shifted.select(
-            *[F.col(c) if c in shifted.columns else F.lit(None).cast(schema[c].dataType).alias(c)
-              for c in schema.fieldNames()]
-        ), schema, order=None)
-    return read_day_table(spark, table, schema).select("ts", "region", *value_cols)
+    shifted = rebase_series(seed, offset or 0).select(
+        *(F.col(c.name) if c.name in seed.columns else F.lit(None).cast(c.dataType).alias(c.name) for c in schema)
+    )
+    merge_into_day_table(spark, table, shifted, schema, order=None)
+    return read_day_table(spark, table, schema, with_day=True)
 
 
 def demand_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift the load seed onto the current slot and upsert it into the demand table."""
     seed, _ = load_seed(spark, data_dir)
-    return _backfill(
-        spark, seed, store_demand(spark, data_dir),
-        schemas.CURRENT_DEMAND, ["load"], load_target_us(),
-    )
+    table = backfill(spark, seed, store_demand(spark, data_dir), schemas.CURRENT_DEMAND, load_target_us())
+    return table.select("ts", "region", "load")
 
 
 def weather_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift the temperature seed six hours ahead of the current slot and upsert it
     into the temperature table."""
     seed, _ = weather_seed(spark, data_dir)
-    return _backfill(
-        spark, seed, store_temperature(spark, data_dir),
-        schemas.CURRENT_TEMPERATURE, ["temperature", "flag"], weather_target_us(),
-    )
+    table = backfill(spark, seed, store_temperature(spark, data_dir), schemas.CURRENT_TEMPERATURE, weather_target_us())
+    return table.select("ts", "region", "temperature", "flag")
 
 
 def scenario_targets(seed: DataFrame) -> DataFrame:

@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gridcast.functions.window import DAY
 from gridcast.operators.keys import merge_newest, newest_per_key, upsert
 from gridcast.session import checkpoint_root
 from gridcast.sources.tables import exists, read_parquet
 
-DAY = "day"
-
 
 def day_of(ts: str = "ts"):
     return F.date_format(F.col(ts), "yyyy-MM-dd")
@@ -45,9 +44,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def read_day_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a day-partitioned table back with its declared columns."""
-    return read_parquet(spark, path, with_partition(schema)).select(*schema.fieldNames())
+def read_day_table(spark: SparkSession, path: str, schema: StructType, with_day: bool = False) -> DataFrame:
+    """Read a day-partitioned table back with its declared columns.
+
+    ``with_day`` keeps the day too, by which readers of a time range skip other days.
+    """
+    table = read_parquet(spark, path, with_partition(schema))
+    return table if with_day else table.select(*schema.fieldNames())
+
+
+def append_to_day_table(rows: DataFrame, path: str, ts: str = "ts") -> None:
+    """Add rows that are known to be new."""
+    rows.withColumn(DAY, day_of(ts)).write.mode("append").partitionBy(DAY).parquet(path)
 
 
 def merge_into_day_table(

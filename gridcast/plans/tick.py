@@ -29,7 +29,7 @@ from gridcast.operators.forest import complete_rows, predict_regions, train_fore
 from gridcast.operators.keys import assert_unique
 from gridcast.plans.grid import WindowInputs, features_of, inputs_from
 from gridcast.plans.store import (
-    DAY,
+    append_to_day_table,
     copy_as_day_table,
     merge_into_day_table,
     partition_folder,
@@ -143,12 +143,10 @@ def log_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def append_run_log(spark: SparkSession, state: ForecastState, rows: list[tuple]) -> DataFrame:
-    """Upsert the step outcomes into the run log by (step, ts, region, run_ts)."""
+    """Add the step outcomes to the run log; the time they ran makes them new."""
     new = log_frame(spark, rows)
     if rows:
-        merge_into_day_table(
-            spark, state.run_log, new, schemas.RUN_LOG, keys=("step", "ts", "region", "run_ts"), order=None
-        )
+        append_to_day_table(new.coalesce(1), state.run_log)
     return new
 
 
@@ -174,11 +172,6 @@ def model_path(spark: SparkSession, state: ForecastState, region: str, w: Foreca
     return f"{partition_folder(spark, state.models, 'region', region)}/start={start}/forest"
 
 
-def at_once(spark: SparkSession) -> int:
-    """Regions to fit or score at the same time: one for each core of the cluster."""
-    return spark.sparkContext.defaultParallelism
-
-
 def train_step(spark: SparkSession, state: ForecastState, result: TickResult) -> None:
     """Step 2: fit and register one forest per built region with complete training rows."""
     w = result.window
@@ -193,7 +186,6 @@ def train_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
         lambda r: complete_rows(history.where(F.col("region") == r)).select("ts", "load", *schemas.PREDICTORS),
         trainable,
         lambda r: model_path(spark, state, r, w),
-        threads=at_once(spark),
     )
     errors = {o.region: o.error for o in outcomes if o.error}
     for r in result.built:
@@ -252,17 +244,13 @@ def score_step(
         return
     start = from_micros(w.score_start_us).strftime("%Y%m%dT%H%M%S")
     out = f"{state.root}/predictions/{start}-{uuid.uuid4().hex[:12]}"
-    errors = predict_regions(
-        paths, horizon, lambda r: partition_folder(spark, out, "region", r), at_once(spark), [c.name for c in carried]
-    )
+    errors, folders = predict_regions(paths, horizon, out, [c.name for c in carried])
     for r, error in errors.items():
         _log(result, STEP_PREDICTING, r, error)
     result.scored = [r for r, error in errors.items() if error is None]
     if result.scored:
         schema = StructType([*PREDICTIONS.fields, *carried])
-        scored = spark.read.schema(schema).option("basePath", out)
-        folders = [partition_folder(spark, out, "region", r) for r in result.scored]
-        result.predictions = scored.parquet(*folders).select(*schema.fieldNames())
+        result.predictions = spark.read.schema(schema).parquet(*folders)
 
 
 def publish(spark: SparkSession, state: ForecastState, predictions: DataFrame) -> None:

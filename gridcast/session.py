@@ -1,9 +1,12 @@
-"""Session settings and the shared folder that jobs write their tables to."""
+"""Session settings, the shared folder that jobs write their tables to, and jobs side by side."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +14,9 @@ from pyspark.sql import SparkSession
 # session's checkpoint folder (spark.checkpoint.dir) is used.
 WAREHOUSE_CONF = "gridcast.warehouse.dir"
 
+# Jobs in flight at once, whatever the number of cores or regions.
+JOBS_AT_ONCE = 16
+
 
 def use_utc(spark: SparkSession) -> None:
     """All times are UTC; calendar parts and hour truncation depend on it."""
@@ -58,3 +64,17 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A new folder name for one run of one job; never shared between runs."""
     root = warehouse_root(spark)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = JOBS_AT_ONCE) -> list[R]:
+    """Call ``work`` for each item, ``at_once`` at a time, and return the results in order.
+
+    Each thread has a scheduler pool of its own: with ``spark.scheduler.mode=FAIR`` the
+    calls share the cluster evenly, and a long one doesn't hold up the others.
+    """
+
+    def own_pool() -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
+
+    with ThreadPoolExecutor(at_once, thread_name_prefix="gridcast", initializer=own_pool) as pool:
+        return list(pool.map(work, items))

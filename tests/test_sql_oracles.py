@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gridcast.plans import feeds, forecast, grid, history, reports
+from gridcast.plans import feeds, forecast, grid, history, reports, screening
 from oracle import assert_same, duck
 from conftest import data_root
 
@@ -52,6 +52,8 @@ CASES = {
     "run_failure_summary": (reports.run_failure_summary, reports.RUN_FAILURE_SUMMARY_SQL),
     "latest_run_status": (reports.latest_run_status, reports.LATEST_RUN_STATUS_SQL),
     "consecutive_failure_streaks": (reports.consecutive_failure_streaks, reports.CONSECUTIVE_FAILURE_STREAKS_SQL),
+    "load_outage_periods": (screening.load_outage_periods, screening.LOAD_OUTAGE_PERIODS_SQL),
+    "load_spike_screening": (screening.load_spike_screening, screening.LOAD_SPIKE_SCREENING_SQL),
     "load_seed_parse": (history.load_seed_parse, history.LOAD_SEED_PARSE_SQL),
     "weather_seed_parse": (history.weather_seed_parse, history.WEATHER_SEED_PARSE_SQL),
     "seed_key_violations": (history.seed_key_violations, history.SEED_KEY_VIOLATIONS_SQL),
