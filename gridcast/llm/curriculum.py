@@ -5,17 +5,21 @@ its words are demanded at each point of training. The schedule's integral is the
 source's cumulative demand; inverting it turns the n-th word that a source supplies into
 a position between 0 and 1 in the training run. Sorting by position gives the order.
 
-A schedule here is a straight line. With tilt b, a source's density at position t is
-target * (1 + b * (2 * t - 1)); it rises for b > 0 and falls for b < 0.
+A schedule here is a straight line. With tilt b, a source's density at time t is
+target * (1 + b * (2 * t - 1)); it rises for b > 0 and falls for b < 0. Positions count
+the words that all sources together have supplied by then, so that training proceeds
+evenly: at each moment, a source's share is its density by that of all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from gridcast.llm.tables import read_table, stored
+from gridcast.llm.tables import numbered, read_table, stored
 
 # By rank of the source, repeating.
 WEIGHTS = (5, 2, 1)
@@ -36,15 +40,19 @@ def source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source), F.lit("1"))
 
 
-def _of_rank(values: tuple) -> Column:
+def _of_rank(values: Sequence[float]) -> Column:
     return F.get(F.array(*map(F.lit, values)), ((F.col("rank") - 1) % len(values)).cast("int"))
 
 
-def source_targets(source_sizes: DataFrame) -> DataFrame:
-    """(source, source_size, target, tilt): how many words each source is to supply.
+def source_targets(
+    source_sizes: DataFrame, weights: Sequence[float] = WEIGHTS, tilts: Sequence[float] = TILTS
+) -> DataFrame:
+    """(source, source_size, target, tilt, total_tilt): how many words each source is to supply, and when.
 
-    `source_sizes` has a row for each source. The targets share out all words by weight; none exceeds MAX_EPOCHS times its source, and what a source
-    can't supply is shared out among the others by their weights.
+    `source_sizes` has a row for each source. Weights and tilts go to the sources in
+    their order, and repeat. The targets share out all words by weight; none exceeds
+    MAX_EPOCHS times its source, and what a source can't supply is shared out among the
+    others by their weights. The total tilt is that of all demand together.
     """
     # Raised together by weight, targets meet their limits in this order. The level that
     # the others reach is the largest one found by taking sources away at their limits.
@@ -52,48 +60,56 @@ def source_targets(source_sizes: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     return (
         source_sizes.withColumn("rank", F.row_number().over(Window.orderBy("source")))
-        .withColumn("weight", _of_rank(WEIGHTS).cast("double"))
-        .withColumn("tilt", _of_rank(TILTS).cast("double"))
+        .withColumn("weight", _of_rank(weights).cast("double"))
+        .withColumn("tilt", _of_rank(tilts).cast("double"))
         .withColumn("limit", F.col("source_size").cast("double") * MAX_EPOCHS)
         .withColumn("limits_before", F.sum("limit").over(full_at) - F.col("limit"))
         .withColumn("weight_left", F.sum("weight").over(everything) - F.sum("weight").over(full_at) + F.col("weight"))
         .withColumn("level", (F.sum("source_size").over(everything) - F.col("limits_before")) / F.col("weight_left"))
         .withColumn("target", F.least("limit", F.max("level").over(everything) * F.col("weight")))
-        .select("source", "source_size", "target", "tilt")
+        .withColumn("total_tilt", F.try_divide(F.sum(F.col("target") * F.col("tilt")).over(everything), F.sum("target").over(everything)))
+        .select("source", "source_size", "target", "tilt", "total_tilt")
     )
 
 
-def position(supplied: Column, target: Column, tilt: Column) -> Column:
+def position(supplied: Column, target: Column, tilt: Column, total_tilt: Column) -> Column:
     """Where in training a source's cumulative demand reaches `supplied` words.
 
-    Solves target * (t * (1 - tilt) + t * t * tilt) = supplied for t.
+    Solves target * (t * (1 - tilt) + t * t * tilt) = supplied for t, and gives the
+    share of all words that are demanded by then.
     """
     share = F.least(supplied / target, F.lit(1.0))
     start = 1 - tilt
-    return 2 * share / (start + F.sqrt(start * start + 4 * tilt * share))
+    t = 2 * share / (start + F.sqrt(start * start + 4 * tilt * share))
+    return F.least(t * (1 - total_tilt) + t * t * total_tilt, F.lit(1.0))
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed(
+    docs: DataFrame,
+    carried: Sequence[str] | None = None,
+    weights: Sequence[float] = WEIGHTS,
+    tilts: Sequence[float] = TILTS,
+) -> DataFrame:
     """The training positions of each document.
 
     `docs` needs doc_id, text and source. Returns (doc, size, source_size, target,
-    positions): `doc` is a struct of all the document's columns, `positions` holds a
-    number between 0 and 1 for each time that the mix takes the document, at most
+    positions): `doc` is a struct of the document's columns, of all or of those
+    `carried`, `positions` holds a number between 0 and 1 for each time that the mix takes the document, at most
     MAX_EPOCHS, and is empty if it is left out or has no words. Null sources form one
     source. The order within a source is a hash of the doc_id and the text, so reruns agree.
     """
     sized = (
-        docs.select(F.struct("*").alias("doc"))
-        .select(
-            "doc",
-            source_key(F.col("doc.source")).alias("source"),
-            n_words(F.col("doc.text")).alias("size"),
-            F.xxhash64("doc.doc_id", "doc.text").alias("key"),
+        docs.select(
+            F.struct(*(carried or docs.columns)).alias("doc"),
+            F.col("doc_id").alias("id"),
+            source_key(F.col("source")).alias("source"),
+            n_words(F.col("text")).alias("size"),
+            F.xxhash64("doc_id", "text").alias("key"),
         )
         .withColumn("part", F.shiftrightunsigned("key", 64 - (PARTS.bit_length() - 1)))
     )
     parts = stored(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")), "mix-parts")
-    targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")))
+    targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, tilts)
     before = F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size")
     parts = stored(
         parts.withColumn("before", before)
@@ -101,7 +117,7 @@ def mixed(docs: DataFrame) -> DataFrame:
         .drop("part_size"),
         "mix-targets",
     )
-    within = Window.partitionBy("source", "part").orderBy("key", "doc.doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "part").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
     supplied = F.transform(F.array(*map(F.lit, range(MAX_EPOCHS))), lambda epoch: middle + epoch * F.col("source_size"))
     return (
@@ -113,22 +129,31 @@ def mixed(docs: DataFrame) -> DataFrame:
             "size",
             "source_size",
             "target",
-            F.transform("supplied", lambda x: position(x, F.col("target"), F.col("tilt"))).alias("positions"),
+            F.transform("supplied", lambda x: position(x, *map(F.col, ("target", "tilt", "total_tilt")))).alias("positions"),
         )
     )
 
 
-def training_order(docs: DataFrame) -> DataFrame:
-    """The documents as the mix takes them, in training order, repeats included."""
-    taken = mixed(docs).select("doc", F.explode("positions").alias("position"))
-    return taken.repartitionByRange("position").sortWithinPartitions("position", "doc.doc_id").select("doc.*")
+def training_order(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, tilts: Sequence[float] = TILTS
+) -> DataFrame:
+    """The documents as the mix takes them, in training order, repeats included.
+
+    Positions are worked out on sizes alone; the texts move once, to their places.
+    """
+    rows = numbered(docs)
+    sized = rows.select("row", "doc.doc_id", "doc.text", "doc.source")
+    taken = stored(
+        mixed(sized, ["row"], weights, tilts).select("doc.row", F.explode("positions").alias("position")), "mix-positions"
+    )
+    return rows.join(taken, "row").repartitionByRange("position", "row").sortWithinPartitions("position", "row").select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of each document, in the order of first use."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return (
-        mixed(docs)
+        mixed(docs, ["doc_id"])
         .select(
             "doc.doc_id",
             "size",

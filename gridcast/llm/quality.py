@@ -1,12 +1,14 @@
 """Document quality: fixed base rules, and cutoffs whose false rejections are bounded.
 
-Each measure of MEASURES grows as a text gets worse. For every language, labelled
-documents decide how strict its cutoff may be: a cutoff is certified if an exact
-binomial test shows that it rejects at most MAX_FALSE_REJECTION of the good documents,
-and the strictest certified one applies. The error level is divided by the number of
-languages and measures; cutoffs of one measure are nested, so that testing them from
-lenient to strict needs no further correction. A language with too few labelled
-documents gets no cutoff, and its documents are held to the base rules alone.
+Each measure of MEASURES grows as a text gets worse, and has a cutoff for every level of
+strictness. A document's score is the number of levels, from the strictest on, at which
+some measure rejects it. For every language, labelled documents decide which scores may
+be rejected: a level is certified if an exact binomial test shows that its verdict, over
+all measures together, rejects at most MAX_FALSE_REJECTION of the good documents, and the
+strictest certified one applies. The error level is divided by the number of languages;
+levels are nested, so that testing them from lenient to strict needs no further
+correction. A language with too few labelled documents gets no cutoff, and its documents
+are held to the base rules alone.
 """
 
 from __future__ import annotations
@@ -28,12 +30,12 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "A-ZÀ-ÖØ-Þ"
 
-# Measure: its cutoffs, from strict to lenient.
+# Measure: its cutoffs, one for each level, from strict to lenient.
 MEASURES = {
     "symbols_per_word": (0.05, 0.1, 0.2, 0.3, 0.5, 0.75, 1.0, 2.0),
-    "capital_share": (0.1, 0.15, 0.2, 0.3, 0.4, 0.6, 0.8),
-    "repeated_line_share": (0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9),
-    "characters_per_word": (8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 40.0),
+    "capital_share": (0.1, 0.15, 0.2, 0.3, 0.4, 0.6, 0.8, 0.9),
+    "repeated_line_share": (0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9, 0.95),
+    "characters_per_word": (8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 40.0, 80.0),
 }
 
 
@@ -75,14 +77,17 @@ def _counted(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
-def _measures() -> Column:
+def _score() -> Column:
+    """How many levels reject a document."""
     words = F.greatest(F.col("n_words"), F.lit(1))
-    return F.array(
-        F.col("n_symbols") / words,
-        F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
-        F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-        F.col("word_chars") / words,
-    )
+    measures = {
+        "symbols_per_word": F.col("n_symbols") / words,
+        "capital_share": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
+        "repeated_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
+        "characters_per_word": F.col("word_chars") / words,
+    }
+    exceeded = lambda name: sum((measures[name] > cutoff).cast("int") for cutoff in MEASURES[name])
+    return F.greatest(*map(exceeded, MEASURES))
 
 
 def _with_repeats(counted: DataFrame) -> DataFrame:
@@ -132,36 +137,30 @@ def log_binomial_tail(rejected: str, good: str, rate: float) -> Column:
     )
 
 
-def certified_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """(stratum, cutoffs): per language, the strictest certified cutoff of each measure.
+def certified_scores(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """(stratum, allowed): per language, the highest score that the strictest certified level keeps.
 
-    A cutoff is null where none is certified. `measured` has doc_id,
-    stratum and measures, `labels` has doc_id and quality (1 good); a document with
-    several labels is good only if all of them say so.
+    Languages without a certified level are left out. `measured` has doc_id, stratum and
+    score, `labels` has doc_id and quality (1 good); a document with several labels is
+    good only if all of them say so.
     """
     good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    trials = F.array(
-        *(
-            F.struct(F.lit(k).alias("measure"), F.lit(cutoff).alias("cutoff"), (F.col("measures")[k] > cutoff).alias("rejects"))
-            for k, cutoffs in enumerate(MEASURES.values())
-            for cutoff in cutoffs
-        )
-    )
+    levels = F.sequence(F.lit(0), F.lit(max(map(len, MEASURES.values())) - 1))
     counts = (
         measured.join(good, "doc_id")
-        .select("stratum", F.explode(trials).alias("trial"))
-        .groupBy("stratum", "trial.measure", "trial.cutoff")
-        .agg(F.count("*").alias("n_good"), F.count_if("trial.rejects").alias("n_rejected"))
+        .select("stratum", "score", F.explode(levels).alias("allowed"))
+        .groupBy("stratum", "allowed")
+        .agg(F.count("*").alias("n_good"), F.count_if(F.col("score") > F.col("allowed")).alias("n_rejected"))
     )
-    counts = stored(counts, "cutoff-trials")
-    level = counts.agg((F.log(F.lit(ERROR_LEVEL / len(MEASURES))) - F.log(F.count_distinct("stratum"))).alias("log_level"))
-    certified = (
+    counts = stored(counts, "level-trials")
+    error = counts.agg((F.log(F.lit(ERROR_LEVEL)) - F.log(F.count_distinct("stratum"))).alias("log_error"))
+    return (
         counts.where(F.col("n_rejected") <= F.col("n_good") * MAX_FALSE_REJECTION)
-        .crossJoin(level)  # one row
-        .where(log_binomial_tail("n_rejected", "n_good", MAX_FALSE_REJECTION) <= F.col("log_level"))
+        .crossJoin(error)  # one row
+        .where(log_binomial_tail("n_rejected", "n_good", MAX_FALSE_REJECTION) <= F.col("log_error"))
+        .groupBy("stratum")
+        .agg(F.min("allowed").alias("allowed"))
     )
-    strictest = [F.min(F.when(F.col("measure") == k, F.col("cutoff"))) for k in range(len(MEASURES))]
-    return certified.groupBy("stratum").agg(F.array(*strictest).alias("cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, carried: Sequence[str] | None = None) -> DataFrame:
@@ -172,11 +171,11 @@ def judge(docs: DataFrame, labels: DataFrame, carried: Sequence[str] | None = No
     columns, of all or of those `carried`, so that none can clash. A null text counts as
     empty and fails the base rules; documents without a language form a language of their own.
 
-    Texts are measured once; the measures are written, and give both cutoffs and verdicts.
+    Texts are measured once; the scores are written, and give both cutoffs and verdicts.
     """
     measured = (
         _with_repeats(_counted(docs, carried or docs.columns))
-        .withColumn("measures", _measures())
+        .withColumn("score", _score())
         .drop("n_lines", "n_capitals")
         .withColumn(
             "base_failed",
@@ -185,11 +184,9 @@ def judge(docs: DataFrame, labels: DataFrame, carried: Sequence[str] | None = No
         )
     )
     measured = stored(measured, "quality-measures")
-    cutoffs = stored(certified_cutoffs(measured, labels), "cutoffs")
-    over = F.lit(False)
-    for k in range(len(MEASURES)):
-        over |= F.coalesce(F.get("measures", F.lit(k)) > F.get("cutoffs", F.lit(k)), F.lit(False))
-    return measured.join(cutoffs, "stratum", "left").select(
+    allowed = stored(certified_scores(measured, labels), "certified-scores")
+    over = F.coalesce(F.col("score") > F.col("allowed"), F.lit(False))
+    return measured.join(allowed, "stratum", "left").select(
         "doc",
         "n_words",
         "word_chars",
