@@ -1,7 +1,10 @@
 """The corpus pipeline: from raw documents to the shards of a training mix.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it passes on, as its
-decisions leave them. Between stages the documents are written and read again.
+decisions leave them, with all their columns, whatever their names. Between stages the
+documents are written and read again. Rows are told apart by where they are stored, so
+null and repeated ids do no harm, and no stage stores texts beside those that it passes on.
+A stage without documents returns none.
 """
 
 from __future__ import annotations
@@ -10,38 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import curriculum, decontamination, quality, resharding, simhash
-from gridcast.llm.tables import read_table, stored
+from gridcast.llm.tables import numbered, read_table, stored
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality.judge(docs, read_table(spark, data_dir, "labels")).where("kept").select("doc.*")
-
+def _without(rows: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
+    """The documents of numbered rows but for those `dropped`, of which only the numbers are stored."""
+    return rows.join(stored(dropped, label), "row", "left_anti").select("doc.*")
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """(doc, row): every row with a number of its own, written so that it stays the same.
 
-    A doc_id can't tell rows apart: it may be null, or repeated with another text.
-    """
-    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed-documents")
+def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that fail the quality rules."""
+    rows = numbered(docs)
+    texts = rows.select("row", "doc.doc_id", "doc.text", "doc.lang")
+    verdicts = quality.judge(texts, read_table(spark, data_dir, "labels"), ["row"])
+    return _without(rows, verdicts.where(~F.col("kept")).select("doc.row"), "rejected-documents")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, that with the smallest doc_id; null comes last."""
-    keyed = _keyed(docs)
+    rows = numbered(docs)
     key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
-    groups = simhash.near_duplicates(keyed.select(key.alias("doc_id"), "doc.text"))
-    repeated = stored(groups.where("doc_id.row != component_id.row").select("doc_id.row"), "near-duplicates")
-    return keyed.join(repeated, "row", "left_anti").select("doc.*")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "doc.text"))
+    return _without(rows, groups.where("doc_id.row != component_id.row").select("doc_id.row"), "near-duplicates")
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark item."""
-    keyed = _keyed(docs)
-    texts = keyed.select(F.col("row").alias("doc_id"), "doc.text")
+    rows = numbered(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), "doc.text")
     leaks = decontamination.contained_items(texts, read_table(spark, data_dir, "benchmark"))
-    leaking = stored(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaking-documents")
-    return keyed.join(leaking, "row", "left_anti").select("doc.*")
+    return _without(rows, leaks.select(F.col("doc_id").alias("row")).distinct(), "leaking-documents")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,6 +67,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of `data_dir`."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    *stages, (_, last) = STAGES
+    for name, stage in stages:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    return last(spark, docs, data_dir)  # writes the shards itself
