@@ -11,6 +11,8 @@ containment of each candidate is then counted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -21,14 +23,18 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
 
-def _shingles(table: DataFrame, key: str) -> DataFrame:
-    """(key, shingle): hashes of all runs of five words, in lower case without punctuation.
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+
+
+def _shingles(table: DataFrame, key: str, n_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(key, shingle): hashes of all runs of `n_words` words, in lower case without punctuation.
 
     A text of fewer words has one shingle, its whole word sequence; without words, none.
     """
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
-    shingle = F.xxhash64(*(F.get("words", F.col("start") + i) for i in range(SHINGLE_WORDS)))
+    words = _words()
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - n_words, F.lit(0)))
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + i) for i in range(n_words)))
     return (
         table.select(key, words.alias("words"))
         .where(F.size("words") > 0)
@@ -52,11 +58,17 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
 
     `docs` needs doc_id and text, `items` needs item_id and text; other columns are
     ignored. Containment is the share of the item's distinct shingles that the document
-    holds, `min_containment` or more. Texts without words and rows without an id take
+    holds, `min_containment` or more. An item of fewer words than a shingle has is looked
+    for as a whole, in runs of as many words. Texts without words and rows without an id take
     no part; rows that share an id count as one text.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    shingles = _shingles(items.select("item_id", "text").where("item_id is not null"), "item_id").distinct()
+    items = items.select("item_id", "text").where("item_id is not null")
+    short = F.size(_words()).alias("n")
+    lengths = [r.n for r in items.select(short).distinct().where(F.col("n").between(1, SHINGLE_WORDS - 1)).collect()]
+    # All runs of words in documents that may be a shingle of an item.
+    runs = lambda docs: reduce(DataFrame.union, (_shingles(docs, "doc_id", n) for n in (SHINGLE_WORDS, *sorted(lengths))))
+    shingles = _shingles(items, "item_id").distinct()
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     known = stored(
         shingles.join(sizes, "item_id").withColumn(
@@ -65,16 +77,14 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
         "benchmark-shingles",
     )
     sketches = stored(known.where(F.col("place") <= sketch_size(F.col("n_shingles"), min_containment)).select("item_id", "shingle"), "benchmark-sketches")
-    candidates = stored(_shingles(docs, "doc_id").join(sketches, "shingle").select("doc_id", "item_id").distinct(), "candidates")
+    candidates = stored(runs(docs).join(sketches, "shingle").select("doc_id", "item_id").distinct(), "candidates")
     suspects = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Only shingles of a document's own candidates are looked for, however common they are elsewhere.
+    wanted = candidates.join(known.select("item_id", "shingle", "n_shingles"), "item_id")
     return (
-        _shingles(suspects, "doc_id")
-        .join(known.select("item_id", "shingle", "n_shingles"), "shingle")
-        .groupBy("doc_id", "item_id", "n_shingles", "shingle")
-        .agg(F.lit(1).alias("one"))
+        wanted.join(runs(suspects), ["doc_id", "shingle"], "left_semi")
         .groupBy("doc_id", "item_id", "n_shingles")
         .agg(F.count("*").alias("n_found"))
-        .join(candidates, ["doc_id", "item_id"], "left_semi")
         .where(F.col("n_found") >= F.col("n_shingles") * min_containment)
         .select("doc_id", "item_id", "n_found", "n_shingles", (F.col("n_found") / F.col("n_shingles")).alias("containment"))
     )

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from gridcast.llm.tables import read_table
 
 # What comes before a licence's name, unless it is denied, and between two names.
+MADE_PUBLIC = "(?:licen[sc]ed|released|distributed|available|published|provided|offered|shared|issued|sourced)"
 STATEMENT = (
     r"(?<!\bnot )(?<!\bnot be )(?<!\bnot yet )(?<!\bnever )(?<!\bno longer )(?<!n t )\b"
-    r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|offered|shared|issued|sourced)"
-    r"(?: (?!not )[a-z]+){0,3}? under|modify it under|subject to|covered by|governed by)"
+    rf"(?:{MADE_PUBLIC}(?: (?!(?:not|never|{MADE_PUBLIC}) )[^ ]+)*? under|modify it under|subject to|covered by|governed by)"
     r" (?:either |both |one |any )?(?:of )?(?:the )?(?:terms |conditions |terms and conditions )?(?:of )?(?:either )?(?:the |an? )?"
 )
 NEXT_NAME = r"\G(?!^)(?: licen[sc]e)? (?:and or|and|or)(?: under)?(?: the)?(?: terms of)?(?: the)? "
@@ -43,8 +43,13 @@ LGPL3_LATER, LGPL3 = _gnu("lesser general", "lgpl", "3(?: 0)?")
 AGPL3_LATER, AGPL3 = _gnu("affero general", "agpl", "3(?: 0)?")
 
 
-def _creative_commons(short: str, long: str, version: str) -> str:
-    return rf"(?:cc|creative commons) (?:{short}|{long})(?: licen[sc]e)?(?: version| v)? ?{version}"
+def _creative_commons(identifier: str, long: str) -> dict[str, tuple[str, str]]:
+    """Names of all versions of a Creative Commons licence."""
+    name = rf"(?:cc|creative commons) (?:{identifier.lower().replace('-', ' ')}|{long})(?: licen[sc]e)?(?: version| v)? ?"
+    return {
+        f"cc-{identifier.lower()}-{version}-name": (f"CC-{identifier}-{version}", name + version.replace(".", " "))
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0")
+    }
 
 
 SHARE_ALIKE, NON_COMMERCIAL, NO_DERIVATIVES = " share ?alike", " non ?commercial", " no ?deriv(?:ative)?s"
@@ -67,12 +72,21 @@ NAMES = {
     "lgpl2-name": ("LGPL-2.1", LGPL2),
     "lgpl3-name": ("LGPL-3.0", LGPL3),
     "agpl3-name": ("AGPL-3.0", AGPL3),
-    "cc-by-name": ("CC-BY-4.0", _creative_commons("by", "attribution", "4 0")),
-    "cc-by-sa-name": ("CC-BY-SA-4.0", _creative_commons("by sa", f"attribution{SHARE_ALIKE}", "4 0")),
-    "cc-by-nc-name": ("CC-BY-NC-4.0", _creative_commons("by nc", f"attribution{NON_COMMERCIAL}", "4 0")),
-    "cc-by-nd-name": ("CC-BY-ND-4.0", _creative_commons("by nd", f"attribution{NO_DERIVATIVES}", "4 0")),
-    "cc-by-nc-sa-name": ("CC-BY-NC-SA-4.0", _creative_commons("by nc sa", f"attribution{NON_COMMERCIAL}{SHARE_ALIKE}", "4 0")),
-    "cc-by-nc-nd-name": ("CC-BY-NC-ND-4.0", _creative_commons("by nc nd", f"attribution{NON_COMMERCIAL}{NO_DERIVATIVES}", "4 0")),
+    # Without a version, these name any.
+    "lgpl-name": ("LGPL", "(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)"),
+    "agpl-name": ("AGPL", "(?:gnu )?(?:affero general public licen[sc]e|agpl)"),
+    "gpl-name": ("GPL", "(?:gnu )?(?:general public licen[sc]e|gpl)"),
+    "bsd-name": ("BSD", f"bsd{SHORT_NAME_END}"),
+    "epl2-name": ("EPL-2.0", rf"(?:eclipse public licen[sc]e(?: epl)?|epl){VERSION}2(?: 0)?"),
+    "boost-name": ("BSL-1.0", rf"boost software{VERSION}(?:1 0)?|bsl 1 0"),
+    "zlib-name": ("Zlib", f"zlib(?: libpng)?{SHORT_NAME_END}"),
+    "unlicense-name": ("Unlicense", "unlicen[sc]e"),
+    **_creative_commons("BY", "attribution"),
+    **_creative_commons("BY-SA", f"attribution{SHARE_ALIKE}"),
+    **_creative_commons("BY-NC", f"attribution{NON_COMMERCIAL}"),
+    **_creative_commons("BY-ND", f"attribution{NO_DERIVATIVES}"),
+    **_creative_commons("BY-NC-SA", f"attribution{NON_COMMERCIAL}{SHARE_ALIKE}"),
+    **_creative_commons("BY-NC-ND", f"attribution{NON_COMMERCIAL}{NO_DERIVATIVES}"),
     "cc0-name": ("CC0-1.0", "(?:creative commons )?cc0(?: 1 0)?|creative commons zero"),
 }
 
@@ -87,8 +101,13 @@ SENTENCES = {
     "bsd-redistribute": "redistribution and use in source and binary forms with or without modification are permitted"
     " provided that the following conditions are met",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd-endorse": "neither the name of (?:[^ ]+ ){1,15}?may be used to endorse or promote products derived from this software",
-    "bsd-as-is": "this software is provided by (?:[^ ]+ ){1,15}?as is and any express or implied warranties",
+    "bsd-endorse": "may be used to endorse or promote products derived from this software",
+    "bsd-as-is": "as is and any express or implied warranties",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+    " accompanying documentation covered by this license",
+    "zlib-origin": "the origin of this software must not be misrepresented",
+    "zlib-altered": "altered source versions must be plainly marked as such",
+    "unlicense-domain": "this is free and unencumbered software released into the public domain",
 }
 
 # Licence, and the identifiers that must follow each other.
@@ -96,6 +115,9 @@ RULES = (
     *((license, (name,)) for name, (license, _) in NAMES.items()),
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Zlib", ("zlib-origin", "zlib-altered")),
+    ("Unlicense", ("unlicense-domain",)),
     ("BSD-3-Clause", ("bsd-redistribute", "bsd-endorse")),
     ("BSD-3-Clause", ("bsd-redistribute", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-redistribute", "bsd-binary", "bsd-as-is")),
@@ -103,20 +125,25 @@ RULES = (
 
 # A sentence ends at its mark, unless a small letter or a number follows, or at a line without words.
 SENTENCE_END = r"(?<=[.!?])\s++(?![a-z0-9])|\n[^\p{L}\p{N}\n]*+\n"
-# "License: MIT" states a licence too, and so does its form in source files.
-LABEL = r"(?i)\blicen[sc]e(?:-identifier)?:\s"
+# "License: MIT" states a licence too, and so do "Dual-licensed: MIT or ...", "MIT licensed" and the form in source files.
+LABEL = r"(?i)\blicen[sc]e(?:d|-identifier)?:\s"
+NAME_FIRST = r"(?i)(?<!not )(?<![\w.+-])([\w.+-]++) licen[sc]ed\b(?!,? (?:under|by|to|from|for|as)\b)"
 
 WORD_END = r"(?![\p{L}\p{N}])"
 _ANY_NAME = "|".join(f"(?:{name}){WORD_END}" for _, name in NAMES.values())
 _ANY_SENTENCE = "|".join(SENTENCES.values())
-RECOGNISED = rf"(?:(?:{STATEMENT}|{NEXT_NAME})(?=(?:{_ANY_NAME}))|\b(?=(?:{_ANY_SENTENCE})\b))({_ANY_NAME}|{_ANY_SENTENCE})"
+# A heading consists of a licence's name alone.
+HEADING = rf"^(?=.*licen[sc]e)(?:the )?(?=(?:{_ANY_NAME})$)"
+RECOGNISED = rf"(?:(?:{STATEMENT}|{NEXT_NAME})(?=(?:{_ANY_NAME}))|{HEADING}|\b(?=(?:{_ANY_SENTENCE})\b))({_ANY_NAME}|{_ANY_SENTENCE})"
 
 
 def recognised_sentences(text: Column) -> Column:
     """Identifiers of the licence names and sentences recognised in a text, in its order."""
     known = {name: pattern for name, (_, pattern) in NAMES.items()} | SENTENCES
     identifier = lambda found: F.coalesce(*(F.when(found.rlike(f"^(?:{pattern})$"), name) for name, pattern in known.items()))
-    labelled = lambda sentence: F.regexp_replace(sentence, LABEL, " licensed under ")
+    labelled = lambda sentence: F.regexp_replace(
+        F.regexp_replace(sentence, LABEL, " licensed under "), NAME_FIRST, " licensed under $1 licence "
+    )
     normal = lambda sentence: F.trim(F.regexp_replace(F.lower(labelled(sentence)), r"[^\p{L}\p{N}+]+", " "))
     found = lambda sentence: F.regexp_extract_all(normal(sentence), F.lit(RECOGNISED), F.lit(1))
     return F.transform(F.flatten(F.transform(F.split(text, SENTENCE_END), found)), identifier)
