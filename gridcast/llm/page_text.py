@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +24,7 @@ from gridcast.llm.tables import read_table
 PIECES = re.compile(
     r"""(?P<text>[^<]+)
     |<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|title|noscript|template|iframe|object|svg|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|style|title|noscript|template|iframe|object|svg|select|textarea|button)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)
     |(?P<sign><)""",
@@ -46,17 +46,24 @@ CONTAINER = {"article": 12.0, "main": 8.0, "h1": 2.0, "h2": 1.5, "h3": 1.5}
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?=$|[\s_-])", re.IGNORECASE)
 BOILERPLATE_TAGS = frozenset("nav footer header aside form menu dialog fieldset".split())
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|nav\w*|menu|"
-    r"breadcrumbs?|side-?bar|footer|masthead|site-?header|comments?|comment-?list|disqus|repl(?:y|ies)|share|sharing|social|"
-    r"related|recommend\w*|newsletter|subscribe|subscription|sign-?up|login|search|widget|pagination|pager|tags|copyright|"
-    r"legal|disclaimer|complementary|contentinfo|navigation)(?=$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|overlay|nav\w*|"
+    r"breadcrumbs?|side-?bar|footer|masthead|site-?header|comments?|comment-?list|disqus|repl(?:y|ies)|share|sharing|"
+    r"related|recommend\w*|newsletter|subscribe|sign-?up|pagination|pager|complementary|contentinfo|navigation)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that a section of an article may have for what it is about; there they are evidence like any other.
+TOPIC_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:banner|notice|menu|social|subscription|login|search|widget|tags|copyright|legal|disclaimer)(?=$|[\s_-])",
+    re.IGNORECASE,
+)
+# What a publishing system knows about an article, not what the element is.
+SUBJECTS = re.compile(r"(?:^|(?<=\s))(?:category|tag|topic|author|format|status|type)-\S+", re.IGNORECASE)
 # Final for all that is inside. The weaker sign, a name or a form around half the page, gives way to an article or main element.
 BOILERPLATE, LIKELY_BOILERPLATE = -40.0, -39.0
 IN_LINKS = -6.0
 PER_WORD, MOST_WORDS = 0.1, 40
 BIAS = -1.0
+TOPIC = -0.25
 
 # Costs of separating blocks that follow each other, and blocks of one container.
 ADJACENT, SAME_CONTAINER = 0.5, 1.5
@@ -67,6 +74,8 @@ class Element:
     tag: str
     number: int
     evidence: float
+    container: int  # number of the innermost container, this element or one around it
+    at: int  # place of the innermost element that isn't inline, this one or one around it
 
 
 @dataclass
@@ -85,7 +94,7 @@ def _evidence(tag: str, attributes: str, around: float) -> float:
     names, hidden = "", False
     if attributes.strip(" /"):
         values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        names = SUBJECTS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
         hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or NOT_DISPLAYED.search(values.get("style", ""))
     content = max(around, CONTAINER.get(tag, 0.0), CONTAINER["main"] if CONTENT_NAMES.search(names) else 0.0)
     if tag in ("html", "body"):  # their names tell of the page's layout
@@ -95,12 +104,17 @@ def _evidence(tag: str, attributes: str, around: float) -> float:
         return BOILERPLATE
     if tag == "form" or BOILERPLATE_NAMES.search(names):
         return BOILERPLATE if in_article else LIKELY_BOILERPLATE
-    return around if around == LIKELY_BOILERPLATE and tag not in ("article", "main") else content
+    if around == LIKELY_BOILERPLATE and tag not in ("article", "main"):
+        return around
+    if TOPIC_NAMES.search(names) and tag not in ("article", "main"):
+        return TOPIC if in_article else LIKELY_BOILERPLATE
+    return around if around == TOPIC else content
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, with their evidence."""
-    open_elements = [Element("", 0, 0.0)]
+    open_elements = [Element("", 0, 0.0, 0, 0)]
+    open_tags: Counter[str] = Counter()
     block = Block(0, 0.0)
     blocks, number, links = [], 0, 0
 
@@ -108,12 +122,12 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal block
         if block.parts:
             blocks.append(block)
-        holder = next(e for e in reversed(open_elements) if e.tag not in INLINE and e.tag != "p")
-        block = Block(holder.number, open_elements[-1].evidence)
+        block = Block(open_elements[-1].container, open_elements[-1].evidence)
 
     def close(at: int) -> None:
         nonlocal links
         links -= sum(e.tag == "a" for e in open_elements[at:])
+        open_tags.subtract(e.tag for e in open_elements[at:])
         del open_elements[at:]
 
     for m in PIECES.finditer(page):
@@ -127,24 +141,24 @@ def blocks_of(page: str) -> list[Block]:
                 block.parts.append("\n")
                 continue
             if m["close"]:
-                at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
-                if at:
-                    close(at)
+                if open_tags[tag]:
+                    close(next(i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag))
                 if tag not in INLINE:
                     next_block()
                 continue
             if tag not in INLINE:
                 ends = ENDS.get(tag, {"p"})
-                at = len(open_elements)
-                for i in range(len(open_elements) - 1, 0, -1):
-                    if open_elements[i].tag in ends:
-                        at = i
-                    elif open_elements[i].tag not in INLINE:
-                        break
+                at, i = len(open_elements), open_elements[-1].at
+                while open_elements[i].tag in ends:
+                    at, i = i, open_elements[i - 1].at
                 close(at)
             if tag not in VOID:
                 number += 1
-                open_elements.append(Element(tag, number, _evidence(tag, m["attributes"], open_elements[-1].evidence)))
+                around, inline = open_elements[-1], tag in INLINE
+                evidence = _evidence(tag, m["attributes"], around.evidence)
+                container = around.container if inline or tag == "p" else number
+                open_elements.append(Element(tag, number, evidence, container, around.at if inline else len(open_elements)))
+                open_tags[tag] += 1
                 links += tag == "a"
             if tag not in INLINE:
                 next_block()
@@ -186,20 +200,27 @@ def minimum_cut(weights: list[float], edges: dict[tuple[int, int], float]) -> li
             excess[b] += capacity if fixed[a] else -capacity
             waiting.append(b)
         room[a] = {}
-    while True:  # augment along shortest paths from content to boilerplate
-        came = {a: a for a, x in enumerate(excess) if a not in fixed and x > 0}
+    content: set[int] = set()
+    sources = deque(a for a, x in enumerate(excess) if a not in fixed and x > 0)
+    while sources:  # augment along shortest paths from content to boilerplate
+        if excess[sources[0]] <= 0:
+            sources.popleft()
+            continue
+        came = {sources[0]: sources[0]}
         waiting, end = deque(came), None
         while waiting and end is None:
             a = waiting.popleft()
             for b, capacity in room[a].items():
-                if capacity > 1e-9 and b not in came:
+                if capacity > 1e-9 and b not in came and b not in content:
                     came[b] = a
                     waiting.append(b)
                     if excess[b] < 0:
                         end = b
                         break
-        if end is None:
-            return [fixed.get(a, a in came) for a in range(len(weights))]
+        if end is None:  # nor does any later path lead on from here
+            content.update(came)
+            sources.popleft()
+            continue
         path = [end]
         while came[path[-1]] != path[-1]:
             path.append(came[path[-1]])
@@ -210,10 +231,14 @@ def minimum_cut(weights: list[float], edges: dict[tuple[int, int], float]) -> li
         for a, b in steps:
             room[a][b] -= amount
             room[b][a] += amount
+    return [fixed.get(a, a in content) for a in range(len(weights))]
 
 
 def main_text(page: str | None) -> str:
-    """The content blocks of a page, in order, joined by one space; empty if there are none."""
+    """The content blocks of a page, in order, joined by one space; empty if there are none.
+
+    Where no block is long enough to stand out, those without any sign of boilerplate are the content.
+    """
     blocks = blocks_of(page or "")
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
@@ -225,6 +250,8 @@ def main_text(page: str | None) -> str:
             edges[pair] = edges.get(pair, 0.0) + SAME_CONTAINER
         last[block.container] = i
     is_content = minimum_cut([content_cost(b) for b in blocks], edges)
+    if not any(is_content):
+        is_content = [b.evidence >= 0 and 2 * b.linked < sum(map(len, b.parts)) for b in blocks]
     return " ".join(b.text for b, content in zip(blocks, is_content) if content)
 
 
