@@ -8,10 +8,12 @@ a secret if the first explains it better than the second by a margin of likeliho
 
 from __future__ import annotations
 
+from bisect import bisect_left
 import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +123,14 @@ def random_spans(text: str, margins: np.ndarray) -> list[Span]:
     return found
 
 
+def apart_from(base: list[Span], more: list[Span]) -> list[Span]:
+    """Those spans of `more` that touch no character of a base span."""
+    base = sorted(base)
+    starts, reach = [x[0] for x in base], list(accumulate((x[1] for x in base), max))
+    before = ((x, bisect_left(starts, x[1])) for x in more)  # base spans that begin before the end of x
+    return [x for x, n in before if not n or reach[n - 1] <= x[0]]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the secrets in each document, as structs of start, end and kind.
 
@@ -137,7 +147,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             for value in batch.column(1):
                 text = value.as_py() or ""
                 base = base_spans(text)
-                more = [x for x in random_spans(text, margins) if not any(x[0] < end and start < x[1] for start, end, _ in base)]
+                more = apart_from(base, random_spans(text, margins))
                 ordered = sorted(base + more, key=lambda x: (x[0], KINDS.index(x[2])))
                 spans.append([{"start": a, "end": b, "kind": kind} for a, b, kind in ordered])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
