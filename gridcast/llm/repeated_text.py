@@ -6,6 +6,10 @@ chosen places need sorting: in every window of that length, the place whose next
 have the smallest hash. A suffix is sorted by what follows its place inside the windows
 that chose it, then by what precedes it there; together these are its context.
 
+Strings that repeat choose places of equal hashes, and most hashes occur in one document
+only. So the hashes are exchanged first, at four bytes each, and the sort leaves out all
+places whose hash no other document has.
+
 Tasks sort the contexts of their documents into runs. A run is exchanged front-coded: each
 context as the length of the prefix it shares with the one before, and its other bytes. A
 loser tree merges the runs; it knows how much every context shares with the last one that
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import read_table, stored
+from gridcast.llm.tables import read_table
 
 REPEAT_BYTES = 50
 
@@ -36,6 +40,9 @@ SLICE, RUN_CONTEXTS, PART_BYTES = 1 << 19, 150_000, 1 << 24
 # Contexts of a run that are unpacked at a time.
 UNPACKED = 1024
 
+# Places whose hashes a task compares at once, and text for each part of their exchange.
+RUN_PLACES, HASH_PART_BYTES = 1 << 21, 1 << 26
+
 NO_ID = (1 << 63) - 1
 FOUND = "doc long, key long, spans array<long>"
 
@@ -215,12 +222,120 @@ def _columns(found: list[tuple[int, int, int, int]]) -> np.ndarray:
     return np.array(found, np.int64).reshape(-1, 4).T
 
 
+def _places(text: bytes, length: int) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
+    """The chosen places of a text, with the offset of each slice of it."""
+    letters = np.frombuffer(text, np.uint8)
+    for at in range(0, len(text) - length + 1, SLICE):
+        yield at, chosen_places(letters[at : at + SLICE + length - 1], length)
+
+
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values))
+
+
+def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
+    """(key, hashes): per document, the hashes of places that another document may share.
+
+    A hash is given by its lower half. The upper half deals the hashes into parts of about
+    equal size, so the lower half tells nearly all of a part's hashes apart; where it
+    doesn't, a place is sorted for nothing.
+    """
+    parts = 1 + total // HASH_PART_BYTES
+    kinds = {"part": pa.int64(), "known": pa.bool_(), "keys": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "hashes": pa.list_(pa.int32())}
+
+    def packed(part: int, known: bool, keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """One row; hashes of one key stand together."""
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[first, len(keys)]).astype(np.int32)
+        lists = [_lists(np.array([len(x)]), x) for x in (keys[first], sizes, hashes)]
+        return pa.record_batch([pa.array([part]), pa.array([known]), *lists], names=list(kinds))
+
+    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list[int] = []
+        found: list[np.ndarray] = []
+
+        def run() -> Iterator[pa.RecordBatch]:
+            key, hashes = np.repeat(np.array(keys, np.int64), [len(x) for x in found]), np.concatenate(found)
+            order = np.argsort(hashes, kind="stable")
+            key, hashes = key[order], hashes[order]
+            low = hashes.astype(np.uint32).view(np.int32)
+            first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+            # What several documents of a run share is known here; the other runs need it once.
+            several = np.minimum.reduceat(key, first) != np.maximum.reduceat(key, first)
+            known = np.flatnonzero(np.repeat(several, np.diff(np.r_[first, len(key)])))
+            if len(known):
+                known = known[np.argsort(key[known], kind="stable")]
+                yield packed(int(key[known[0]] % parts), True, key[known], low[known])
+            part = (hashes[first] >> np.uint64(32)) % np.uint64(parts)
+            order = np.lexsort((key[first], part))
+            first, bounds = first[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            for p in np.flatnonzero(np.diff(bounds)).tolist():
+                own = first[bounds[p] : bounds[p + 1]]
+                yield packed(p, False, key[own], low[own])
+            keys.clear(), found.clear()
+
+        waiting = 0
+        for batch in batches:
+            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+                for _, (_, _, _, hashes) in _places(text.as_py(), length):
+                    keys.append(key)
+                    found.append(hashes)
+                    waiting += len(hashes)
+                    if waiting > RUN_PLACES:
+                        yield from run()
+                        waiting = 0
+        if found:
+            yield from run()
+
+    def by_key(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+        return pa.record_batch([pa.array(keys[first]), _lists(np.diff(np.r_[first, len(keys)]), hashes[order])], names=["key", "hashes"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, runs = None, []
+
+        def repeated() -> pa.RecordBatch:
+            keys, hashes = (np.concatenate(x) for x in zip(*runs))
+            order = np.argsort(hashes, kind="stable")
+            same = hashes[order][1:] == hashes[order][:-1]
+            shared = order[np.r_[same, False] | np.r_[False, same]]
+            return by_key(keys[shared], hashes[shared])
+
+        for batch in batches:
+            for row in range(len(batch)):
+                part, known = batch["part"][row].as_py(), batch["known"][row].as_py()
+                keys, sizes, hashes = (batch[c][row].values.to_numpy() for c in ("keys", "sizes", "hashes"))
+                keys = np.repeat(keys, sizes)
+                if known:
+                    yield by_key(keys, hashes)
+                    continue
+                if part != current and runs:
+                    yield repeated()
+                    runs.clear()
+                current = part
+                runs.append((keys, hashes))
+        if runs:
+            yield repeated()
+
+    return (
+        docs.select("key", "text")
+        .mapInArrow(by_part, "part long, known boolean, keys array<long>, sizes array<int>, hashes array<int>")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(compare, "key long, hashes array<int>")
+        .groupBy("key")
+        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    )
+
+
 def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """(doc, key, spans): the bytes of each document that strings of smaller documents cover.
 
-    `docs` has doc, key and text: the document's number, what tells apart texts of one
-    number, and its bytes. A span is start << 32 | end; spans of one document may touch,
-    and come in several rows.
+    `docs` has doc, key and text: the document's number, a hash of that and its text, and
+    its bytes. A span is start << 32 | end; spans of one document may touch, and come in
+    several rows.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // PART_BYTES
@@ -255,10 +370,12 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             contexts.clear(), numbers.clear()
 
         for batch in batches:
-            for doc, key, text in ([value.as_py() for value in row] for row in zip(*batch.columns)):
-                letters = np.frombuffer(text, np.uint8)
-                for at in range(0, len(text) - length + 1, SLICE):
-                    place, first, last, hashes = chosen_places(letters[at : at + SLICE + length - 1], length)
+            for doc, key, text, shared in zip(*(batch[c] for c in ("doc", "key", "text", "hashes"))):
+                doc, key, text, shared = doc.as_py(), key.as_py(), text.as_py(), np.unique(shared.values.to_numpy())
+                for at, chosen in _places(text, length):
+                    low = chosen[3].astype(np.uint32).view(np.int32)
+                    kept = shared[np.minimum(np.searchsorted(shared, low), len(shared) - 1)] == low
+                    place, first, last, hashes = (x[kept] for x in chosen)
                     starts, places, ends = first + at, place + at, last + at + length
                     contexts += [text[b:c] + text[a:b] for a, b, c in zip(starts.tolist(), places.tolist(), ends.tolist())]
                     numbers.append(np.stack([np.full(len(place), doc), np.full(len(place), key), starts, ends - places, hashes.view(np.int64)]))
@@ -296,7 +413,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             yield from merge(runs)
 
     return (
-        docs.select("doc", "key", "text")
+        docs.join(shared_hashes(docs, length, total), "key")
         .mapInArrow(sort_runs, f"part long, run binary, {FOUND}")
         .repartition("part")
         .sortWithinPartitions("part")
@@ -318,11 +435,10 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         "doc_id",
         F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-    ).withColumn("key", F.xxhash64("text"))
-    spans = stored(
-        repeated_spans(keyed, length).groupBy("doc", "key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")),
-        "repeated-spans",
-    )
+    ).withColumn("key", F.xxhash64("doc", "text"))
+    # Both joins with the texts are on this key, so that one shuffle of them serves both.
+    found = repeated_spans(keyed, length).groupBy("key").agg(F.collect_list(F.struct("doc", "spans")).alias("found"))
+    spans = F.sort_array(F.flatten(F.transform(F.filter("found", lambda x: x["doc"] == F.col("doc")), lambda x: x["spans"])))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -345,8 +461,8 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             )
 
     return (
-        keyed.join(spans, ["doc", "key"], "left")
-        .select("doc_id", "text", "spans")
+        keyed.join(found, "key", "left")
+        .select("doc_id", "text", spans.alias("spans"))
         .mapInArrow(
             remove,
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary",

@@ -32,6 +32,8 @@ def test_repeats_equal_brute_force(spark, tmp_path, monkeypatch, run_contexts, p
     monkeypatch.setattr(repeated_text, "RUN_CONTEXTS", run_contexts)
     monkeypatch.setattr(repeated_text, "PART_BYTES", part_bytes)
     monkeypatch.setattr(repeated_text, "SLICE", 300)
+    monkeypatch.setattr(repeated_text, "RUN_PLACES", run_contexts)
+    monkeypatch.setattr(repeated_text, "HASH_PART_BYTES", part_bytes)
     rng = random.Random(alphabet)
     letters = "abcdefghijklmnopqrstuvwxyz"[:alphabet] + "é\x00 "
     prose = lambda n: "".join(rng.choices(letters, k=n))
