@@ -44,7 +44,7 @@ UNPACKED = 1024
 RUN_PLACES, HASH_PART_BYTES = 1 << 21, 1 << 26
 
 NO_ID = (1 << 63) - 1
-FOUND = "doc long, key long, spans array<long>"
+FOUND = "doc long, key long, span long"
 
 
 def chosen_places(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -196,30 +196,22 @@ def _repeats(group: list[Context], length: int) -> Iterator[tuple[int, int, int,
             yield doc, key, start, start + len(context)
         elif windows:
             text = context[after:] + context[:after]
-            for i in range(len(text) - length + 1):
-                if windows[text[i : i + length]] < doc:
-                    yield doc, key, start + i, start + i + length
+            repeats = [i for i in range(len(text) - length + 1) if windows[text[i : i + length]] < doc]
+            for n, i in enumerate(repeats):
+                # Windows that follow each other make one span.
+                begin = i if not n or repeats[n - 1] != i - 1 else begin
+                if repeats[n + 1 : n + 2] != [i + 1]:
+                    yield doc, key, start + begin, start + i + length
 
 
-def _by_document(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Spans (doc, key, start, end) in columns, as one row for each document, overlaps joined."""
-    if found.shape[1]:
-        found = found[:, np.lexsort((found[2], found[1], found[0]))]
-        doc, key, start, end = found
-        new = np.r_[True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])]
-        # Ends rise within a document, and documents are told apart by an offset.
-        offset = np.cumsum(new) << 33
-        reach = np.maximum.accumulate(end + offset)
-        begins = np.r_[True, (start + offset)[1:] > reach[:-1]]
-        spans = start[begins] << 32 | (reach - offset)[np.r_[begins[1:], True]]
-        rows = np.flatnonzero(new)
-        bounds = np.r_[np.searchsorted(np.flatnonzero(begins), rows), len(spans)]
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(spans))
-        yield pa.record_batch([pa.array(doc[rows]), pa.array(key[rows]), lists], names=["doc", "key", "spans"])
+def _spans(doc: np.ndarray, key: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """(doc, key, span) in columns, by document."""
+    order = np.lexsort((start, key, doc))
+    return np.stack([doc, key, start << 32 | end])[:, order]
 
 
-def _columns(found: list[tuple[int, int, int, int]]) -> np.ndarray:
-    return np.array(found, np.int64).reshape(-1, 4).T
+def _found(spans: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column) for column in spans], names=["doc", "key", "span"])
 
 
 def _places(text: bytes, length: int) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
@@ -331,11 +323,10 @@ def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """(doc, key, spans): the bytes of each document that strings of smaller documents cover.
+    """(doc, key, span): the bytes of each document that strings of smaller documents cover.
 
     `docs` has doc, key and text: the document's number, a hash of that and its text, and
-    its bytes. A span is start << 32 | end; spans of one document may touch, and come in
-    several rows.
+    its bytes. A span is start << 32 | end; spans of one document may overlap.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // PART_BYTES
@@ -344,6 +335,9 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         contexts: list[bytes] = []
         numbers: list[np.ndarray] = []
 
+        def row(part: int, known: bool, content: bytes) -> pa.RecordBatch:
+            return pa.record_batch([pa.array([part]), pa.array([known]), pa.array([content], pa.binary())], names=["part", "known", "run"])
+
         def run() -> Iterator[pa.RecordBatch]:
             order = np.array(sorted(range(len(contexts)), key=contexts.__getitem__))
             doc, key, start, after, hashes = np.concatenate(numbers, axis=1)[:, order]
@@ -357,16 +351,15 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             smallest = np.minimum.reduceat(doc, np.flatnonzero(new))[np.cumsum(new) - 1]
             repeats = np.flatnonzero(doc > smallest)
             ends = start[repeats] + np.fromiter((len(texts[i]) for i in repeats.tolist()), np.int64, len(repeats))
-            for batch in _by_document(np.stack([doc[repeats], key[repeats], start[repeats], ends])):
-                of_part = pa.array(batch["doc"].to_numpy() % parts)
-                yield pa.record_batch([of_part, pa.nulls(len(batch), pa.binary()), *batch.columns], names=["part", "run", "doc", "key", "spans"])
+            if len(repeats):
+                spans = _spans(doc[repeats], key[repeats], start[repeats], ends)
+                yield row(int(spans[0, 0] % parts), True, spans.tobytes())
             kept = np.flatnonzero(doc == smallest)
             bounds = np.searchsorted(part[kept], np.arange(parts + 1))
             for p in np.flatnonzero(np.diff(bounds)).tolist():
                 own = kept[bounds[p] : bounds[p + 1]]
                 packed = packed_run([texts[i] for i in own.tolist()], np.stack([doc[own], key[own]]), start[own], after[own])
-                none = [pa.nulls(1, kind) for kind in (pa.int64(), pa.int64(), pa.list_(pa.int64()))]
-                yield pa.record_batch([pa.array([p]), pa.array([packed], pa.binary()), *none], names=["part", "run", "doc", "key", "spans"])
+                yield row(p, False, packed)
             contexts.clear(), numbers.clear()
 
         for batch in batches:
@@ -395,15 +388,16 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             _, _, doc, key, start, after = run.row
             group.append((run.context, after, doc, key, start))
         found += _repeats(group, length)
-        yield from _by_document(_columns(found))
+        if found:
+            yield _found(_spans(*np.array(found, np.int64).T))
 
     def merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, runs = None, []
         for batch in batches:
-            known = batch.filter(batch["run"].is_null())
-            if len(known):
-                yield known.select(["doc", "key", "spans"])
-            for part, packed in zip(*(c.to_pylist() for c in batch.filter(batch["run"].is_valid()).columns[:2])):
+            for part, known, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                if known:
+                    yield _found(np.frombuffer(packed, np.int64).reshape(3, -1))
+                    continue
                 if part != current and runs:
                     yield from merge(runs)
                     runs = []
@@ -414,7 +408,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 
     return (
         docs.join(shared_hashes(docs, length, total), "key")
-        .mapInArrow(sort_runs, f"part long, run binary, {FOUND}")
+        .mapInArrow(sort_runs, "part long, known boolean, run binary")
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(merge_parts, FOUND)
@@ -437,8 +431,8 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     ).withColumn("key", F.xxhash64("doc", "text"))
     # Both joins with the texts are on this key, so that one shuffle of them serves both.
-    found = repeated_spans(keyed, length).groupBy("key").agg(F.collect_list(F.struct("doc", "spans")).alias("found"))
-    spans = F.sort_array(F.flatten(F.transform(F.filter("found", lambda x: x["doc"] == F.col("doc")), lambda x: x["spans"])))
+    found = repeated_spans(keyed, length).groupBy("key").agg(F.collect_list(F.struct("doc", "span")).alias("found"))
+    spans = F.sort_array(F.filter("found", lambda x: x["doc"] == F.col("doc"))["span"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.struct([("start", pa.int64()), ("end", pa.int64())])
