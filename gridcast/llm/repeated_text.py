@@ -221,10 +221,6 @@ def _places(text: bytes, length: int) -> Iterator[tuple[int, tuple[np.ndarray, n
         yield at, chosen_places(letters[at : at + SLICE + length - 1], length)
 
 
-def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values))
-
-
 def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
     """(key, hashes): per document, the hashes of places that another document may share.
 
@@ -233,14 +229,13 @@ def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
     doesn't, a place is sorted for nothing.
     """
     parts = 1 + total // HASH_PART_BYTES
-    kinds = {"part": pa.int64(), "known": pa.bool_(), "keys": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "hashes": pa.list_(pa.int32())}
 
     def packed(part: int, known: bool, keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         """One row; hashes of one key stand together."""
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         sizes = np.diff(np.r_[first, len(keys)]).astype(np.int32)
-        lists = [_lists(np.array([len(x)]), x) for x in (keys[first], sizes, hashes)]
-        return pa.record_batch([pa.array([part]), pa.array([known]), *lists], names=list(kinds))
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in (keys[first], sizes, hashes)]
+        return pa.record_batch([pa.array([part]), pa.array([known]), *lists], names=["part", "known", "keys", "sizes", "hashes"])
 
     def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[int] = []
@@ -279,11 +274,8 @@ def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
         if found:
             yield from run()
 
-    def by_key(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-        return pa.record_batch([pa.array(keys[first]), _lists(np.diff(np.r_[first, len(keys)]), hashes[order])], names=["key", "hashes"])
+    def rows(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(keys), pa.array(hashes)], names=["key", "hash"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, runs = None, []
@@ -293,7 +285,7 @@ def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
             order = np.argsort(hashes, kind="stable")
             same = hashes[order][1:] == hashes[order][:-1]
             shared = order[np.r_[same, False] | np.r_[False, same]]
-            return by_key(keys[shared], hashes[shared])
+            return rows(keys[shared], hashes[shared])
 
         for batch in batches:
             for row in range(len(batch)):
@@ -301,7 +293,7 @@ def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
                 keys, sizes, hashes = (batch[c][row].values.to_numpy() for c in ("keys", "sizes", "hashes"))
                 keys = np.repeat(keys, sizes)
                 if known:
-                    yield by_key(keys, hashes)
+                    yield rows(keys, hashes)
                     continue
                 if part != current and runs:
                     yield repeated()
@@ -316,9 +308,9 @@ def shared_hashes(docs: DataFrame, length: int, total: int) -> DataFrame:
         .mapInArrow(by_part, "part long, known boolean, keys array<long>, sizes array<int>, hashes array<int>")
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(compare, "key long, hashes array<int>")
+        .mapInArrow(compare, "key long, hash int")
         .groupBy("key")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        .agg(F.collect_list("hash").alias("hashes"))
     )
 
 
