@@ -12,7 +12,7 @@ from gridcast.functions.timecols import SLOT_MICROS, micros_lit
 from gridcast.functions.window import forecast_window, latest_micros
 from gridcast.operators.align import history_rows
 from gridcast.operators.keys import region_codes
-from gridcast.plans import backtest, feeds, forecast
+from gridcast.plans import backtest, feeds, forecast, grid, tuning
 from gridcast.plans.store import append_to_day_table, read_day_table
 from gridcast.plans.tick import empty_state, open_state, run_tick
 from gridcast.session import in_parallel
@@ -75,6 +75,45 @@ def test_backtest_sees_nothing_after_its_origin(spark, two_regions, monkeypatch)
     assert {r: (len(e), pytest.approx(sum(e) / len(e))) for r, e in errors.items()} == {r: f for r, f in found.items() if f[0]}
 
 
+def test_bands_are_as_wide_as_past_errors(spark, two_regions, monkeypatch):
+    monkeypatch.setattr(backtest, "INTERVAL_DAYS", 1)
+    found = backtest.forecast_intervals(spark, two_regions).collect()
+    loads, temperatures = feeds.screened_load(spark, two_regions)[0], feeds.screened_weather(spark, two_regions)[0]
+    first = int(min(r.ts for r in found).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    past = keyed(backtest.forecast_from(spark, loads, temperatures, first - 96 * SLOT_MICROS))
+    actual, errors = keyed(feeds.current_demand(spark, two_regions)), {}
+    for key, load in past.items():
+        if actual.get(key) is not None:
+            errors.setdefault(key[0], []).append(abs(load - actual[key]))
+    assert found and {(r.region, r.ts): r.load for r in found} == keyed(forecast.horizon_demand_scoring(spark, two_regions))
+    for r in found:
+        own = sorted(errors.get(r.region, []))
+        k = -(-9 * (len(own) + 1) // 10)
+        assert r.n_errors == len(own)
+        assert (r.lower, r.upper) == ((r.load - own[k - 1], r.load + own[k - 1]) if k <= len(own) else (None, None))
+
+
+def test_a_band_needs_enough_errors(spark):
+    forecasts = spark.createDataFrame([("a", 5.0), ("b", 5.0), ("c", 5.0)], "region string, load double").withColumn("ts", F.lit(0).cast("timestamp"))
+    errors = spark.createDataFrame([("a", float(i)) for i in range(1, 10)] + [("b", 1.0), ("b", None)], "region string, error double")
+    found = {r.region: (r.lower, r.upper, r.n_errors) for r in backtest.with_intervals(forecasts, errors).collect()}
+    assert found == {"a": (-4.0, 14.0, 9), "b": (None, None, 1), "c": (None, None, 0)}
+
+
+def test_forest_settings_are_judged_by_observed_loads(spark, two_regions):
+    found = tuning.forest_settings_search(spark, two_regions, [(3, 2), (3, 6)]).checkpoint().collect()
+    x = grid.window_inputs(spark, two_regions)
+    start = micros_lit(x.window.score_start_us - 7 * 96 * SLOT_MICROS)
+    # Gap filling leaves no predictor empty in the last week, so every observed load judges.
+    judged = grid.seasonal_gap_fill(spark, two_regions).where((F.col("ts") >= start) & (F.col("ts") < x.window.score_start()) & (F.col("load_source") == "observed"))
+    counts = {r.region: r["count"] for r in judged.groupBy("region").count().collect()}
+    assert {(r.region, r.n_trees, r.max_depth) for r in found} == {(region, 3, depth) for region in counts for depth in (2, 6)}
+    for region, n in counts.items():
+        own = [r for r in found if r.region == region]
+        assert {r.n_valid for r in own} == {n}
+        assert [r.chosen for r in sorted(own, key=lambda r: (r.mae, r.max_depth))] == [True, False]
+
+
 def test_revisions_compare_with_the_stored_forecast(spark, two_regions):
     new, stored = keyed(forecast.horizon_demand_scoring(spark, two_regions)), keyed(read_table(spark, two_regions, "published_forecasts"))
     want = {}
