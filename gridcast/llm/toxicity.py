@@ -7,9 +7,12 @@ its values at landmark words (Nyström), which makes the machine linear and, as
 kernel is a sum over subsequences, gives each subsequence a fixed weight: a word is
 scored by looking up its own subsequences, whatever the number of landmarks.
 
-Training starts from labelled documents. Words that documents labelled toxic hold far
-more often than others are the positive examples, words of clean documents the negative
-ones. A document's score is a logistic function of what the machine finds in it.
+The machine learns from labelled texts, whose labels don't say which words are insults. A
+first machine is trained on words that toxic texts hold far more often than others. It
+picks the most toxic word of each labelled text, and the machine is trained again with
+these words too, each with the label of its text. So it learns rare insults from toxic
+texts, and from clean ones the words it had mistaken for insults. A document's score is a
+logistic function of what the machine finds in it.
 """
 
 from __future__ import annotations
@@ -41,6 +44,7 @@ PIECE, OVERLAP = 32, 6
 LETTERS, SHARED, BEGIN, CODES = 26, 8, 35, 36
 
 PENALTY = 0.01
+
 TOXIC_SCORE = 0.7
 
 # Letters set apart, as in "s t u p i d".
@@ -114,20 +118,18 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     return np.stack([look_up(weigh([x], np.ones(1)), codes, norms) for x in landmarks], axis=1)
 
 
-def fit_machine(positive: list[str], importance: np.ndarray, negative: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
-    """(keys, weights, bias): the weight of each subsequence in the trained machine.
+def fit_machine(landmarks: list[str], words: list[str], y: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """(keys, weights, bias): the weight of each subsequence in the machine trained on `words`.
 
-    The squared hinge loss is minimised by solving for the examples within the margin
-    until these no longer change. Both classes weigh the same; `importance` is that of
-    the positive words among each other.
+    `y` is 1 for insults and -1 for others. The squared hinge loss is minimised by solving
+    for the examples within the margin until these no longer change. Both classes weigh the
+    same; `importance` is that of the words of one class among each other.
     """
-    landmarks = positive[:LANDMARKS] + negative[:LANDMARKS]
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
     keep = values > 1e-6 * values[-1]
     projection = vectors[:, keep] / np.sqrt(values[keep])
-    examples = np.hstack([kernel(positive + negative, landmarks) @ projection, np.ones((len(positive) + len(negative), 1))])
-    y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
-    cost = np.r_[0.5 * importance / importance.sum(), np.full(len(negative), 0.5 / len(negative))]
+    examples = np.hstack([kernel(words, landmarks) @ projection, np.ones((len(words), 1))])
+    cost = 0.5 * importance / np.where(y > 0, importance[y > 0].sum(), importance[y < 0].sum())
     ridge = PENALTY * np.eye(examples.shape[1]) * np.r_[np.ones(examples.shape[1] - 1), 1e-3]
     w, active = np.zeros(examples.shape[1]), np.ones(len(y), bool)
     for _ in range(50):
@@ -176,6 +178,11 @@ class TokenScorer:
                 self.known[token] = max(score, self.known.get(token, score))
         return np.fromiter(map(self.known.__getitem__, tokens), float, len(tokens))
 
+    def clearest(self, text: str | None) -> str:
+        """The most toxic word of a text, or the piece of it that makes it so."""
+        pieces = sorted({p for t in tokens_of(text or "") for p in pieces_of(t)}) or [""]
+        return pieces[int(self.score(pieces).argmax())]
+
     def features(self, texts: list[str | None]) -> np.ndarray:
         """What each document is judged by: its insults, their share of the words, and the clearest one."""
         tokens = [tokens_of(t or "") or [""] for t in texts]
@@ -232,6 +239,40 @@ def example_words(labelled: DataFrame) -> tuple[list[str], np.ndarray, list[str]
     return [r.word for r in chosen], np.array([r.toxic for r in chosen], float), [r.word for r in negative.collect()]
 
 
+def clearest_words(labelled: DataFrame, machine: tuple) -> DataFrame:
+    """(word, toxic, texts): the clearest words of the labelled texts, and how many texts of that label have each."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TokenScorer(*machine)
+        for batch in batches:
+            words = [scorer.clearest(text) for text in batch.column("text").to_pylist()]
+            # A toxic text without any likely insult has nothing to teach.
+            taught = pa.array((scorer.score(words) > 0) | (np.array(batch.column("toxic")) == 0))
+            yield pa.record_batch([pa.array(words, pa.string()), batch.column("toxic")], names=["word", "toxic"]).filter(taught)
+
+    return labelled.mapInArrow(pick, "word string, toxic int").groupBy("word", "toxic").agg(F.count("*").alias("texts"))
+
+
+def trained_machine(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float] | None:
+    """The machine trained on labelled texts (toxic, text); None if they hold no telling words."""
+    positive, importance, negative = example_words(labelled)
+    if not positive or not negative:
+        return None
+    landmarks = positive[:LANDMARKS] + negative[:LANDMARKS]
+    words = positive + negative
+    y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
+    importance = np.r_[importance, np.ones(len(negative))]
+    machine = fit_machine(landmarks, words, y, importance)
+    # One word for each training text at most. The first examples stay, so that no ordinary word becomes an insult.
+    picked = clearest_words(labelled, machine).orderBy("word", "toxic").collect()
+    return fit_machine(
+        landmarks,
+        words + [r.word for r in picked],
+        np.r_[y, [1.0 if r.toxic else -1.0 for r in picked]],
+        np.r_[importance, [float(r.texts) for r in picked]],
+    )
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score): how likely each document is toxic, from 0 to 1.
 
@@ -244,11 +285,10 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of_class = lambda k: usable.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     chosen = stored(of_class(1).union(of_class(0)), "chosen-labels")
     labelled = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text"), "labelled-texts")
-    positive, importance, negative = example_words(labelled)
+    machine = trained_machine(labelled)
     prior = usable.agg(F.avg("toxic")).first()[0] or 0.0
-    if not positive or not negative:
+    if machine is None:
         return docs.select("doc_id", F.lit(prior).alias("score"))
-    machine = fit_machine(positive, importance, negative)
     rows = _features(labelled, machine).collect()  # three numbers for each training document
     weights = fit_logistic(np.array([r.features for r in rows]), np.array([r.toxic for r in rows]))
     # Training takes as many documents of either class; set the constant back to the real share.
@@ -260,8 +300,8 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of all documents; a third of the labels is held out from training."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    """The toxicity of all documents; a third of the labels is held out from training, none without a doc_id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return scored(read_table(spark, data_dir, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
