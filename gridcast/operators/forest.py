@@ -1,37 +1,32 @@
-"""One regression forest per region, with MLlib.
+"""One regression forest per region, all regions fitted and applied together.
 
-MLlib has no grouped fit, so each region is fitted by MLlib jobs of its own, a
-fixed number of regions at a time; regions are scored together. A fit reads only its region's rows (the feature table is partitioned by region),
-in a fixed order in one partition, so the same rows and seed always give the
-same forest.
+Spark brings the rows of each region together and works on many regions side by side;
+a region has a year of slots at most, whatever the number of regions. A forest depends
+only on its region's rows and the fixed seed, so reruns agree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridcast.functions.trees import apply_forest, fit_region, predictors_of
 from gridcast.schemas import PREDICTORS
-from gridcast.session import in_parallel
 
 # Forest settings: fixed, with a fixed seed, so that reruns agree.
-FOREST_PARAMS = dict(
-    numTrees=10,
-    maxDepth=8,
-    featureSubsetStrategy="onethird",
-    subsamplingRate=1.0,
-    seed=20240229,
-)
+FOREST_PARAMS = dict(n_trees=10, max_depth=8, seed=20240229)
 
-# Regions that one job scores and writes.
-SCORED_TOGETHER = 64
+# A stored forest: its trees one after the other, each with room for all nodes down to the
+# greatest depth. Node i has the children 2i + 1 and 2i + 2; a leaf has the feature -1.
+FOREST = "region string, n_trees int, feature array<int>, threshold array<double>, value array<double>"
+
+# The partition column that gives each region's forest a folder of its own.
+FOLDER = "forest_of"
 
 
 def complete_rows(df: DataFrame, label: str = "load", predictors: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -56,48 +51,60 @@ def training_summary(train: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class FitOutcome:
-    region: str
-    model_path: str | None
-    error: str | None
-
-
-def fit_region(rows: DataFrame, model_path: str, params: dict | None = None) -> None:
-    """Fit one region's forest on its complete training rows and save it."""
-    ordered = design_matrix(rows.coalesce(1).sortWithinPartitions("ts"))
-    forest = RandomForestRegressor(labelCol="load", featuresCol="features", **(params or FOREST_PARAMS))
-    forest.fit(ordered).write().overwrite().save(model_path)
-
+def train_forests(train: DataFrame, folder: str, params: dict | None = None, fit: Callable = fit_region) -> dict[str, str]:
+    """Fit a forest for each region of ``train`` (complete training rows) and store it in a folder of its own.
 
-def train_forests(
-    train_rows_of,
-    regions: Sequence[str],
-    path_of,
-    params: dict | None = None,
-) -> list[FitOutcome]:
-    """Fit a forest for each region; a failing fit is reported, not raised.
-
-    ``train_rows_of(region)`` gives the region's complete training rows and
-    ``path_of(region)`` where its model goes.
+    The folders are partitions of ``folder`` by FOLDER; those of other regions stay. Returns
+    the errors of the regions whose fit failed.
     """
+    params = params or FOREST_PARAMS
 
-    def one(region: str) -> FitOutcome:
-        path = path_of(region)
+    def one(rows: pa.Table) -> pa.Table:
+        region = rows["region"][0].as_py()
+        found = {"region": [region], "n_trees": [params["n_trees"]], "error": [None]}
         try:
-            fit_region(train_rows_of(region), path, params)
-            return FitOutcome(region, path, None)
+            arrays = {name: [a.ravel()] for name, a in fit(rows, **params).items()}
         except Exception as exc:
-            return FitOutcome(region, None, f"training failed: {type(exc).__name__}: {exc}")
+            found["error"] = [f"training failed: {type(exc).__name__}: {exc}"]
+            arrays = dict.fromkeys(("feature", "threshold", "value"), [None])
+        return pa.table(found | arrays, schema=fitted)
+
+    fitted = pa.schema(
+        [("region", pa.string()), ("n_trees", pa.int32()), ("feature", pa.list_(pa.int32()))]
+        + [(name, pa.list_(pa.float64())) for name in ("threshold", "value")]
+        + [("error", pa.string())]
+    )
+    forests = train.select("region", "ts", "load", *PREDICTORS).groupBy("region").applyInArrow(one, f"{FOREST}, error string")
+    seen = Observation()
+    failed = F.when(F.col("error").isNotNull(), F.struct("region", "error"))
+    (
+        forests.observe(seen, F.collect_list(failed).alias("failed"))
+        .where(F.col("error").isNull())
+        .select("*", F.col("region").alias(FOLDER))
+        .drop("error")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FOLDER)
+        .parquet(folder)
+    )
+    return {r["region"]: r["error"] for r in seen.get["failed"] or []}
 
-    return in_parallel(SparkSession.active(), one, regions)
 
+def predict_rows(paths: dict[str, str], rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Score each region's rows with its stored forest: region, ts, the `carried` columns, load (the prediction)."""
+    forests = rows.sparkSession.read.schema(FOREST).parquet(*paths.values())
+    kept = ["region", "ts", *carried]
+    schema = StructType([*rows.select(*kept).schema.fields, *rows.select("load").schema.fields])
 
-def predict_rows(model_path: str, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Score rows with a stored forest: region, ts, the `carried` columns, load (the prediction)."""
-    model = RandomForestRegressionModel.load(model_path)
-    scored = model.transform(design_matrix(rows))
-    return scored.select("region", "ts", *carried, F.col("prediction").alias("load"))
+    def one(rows: pa.Table, stored: pa.Table) -> pa.Table:
+        if not rows.num_rows or not stored.num_rows:
+            return rows.select([*kept, "load"]).slice(0, 0)
+        shape = (stored["n_trees"][0].as_py(), -1)
+        forest = {c: stored[c].combine_chunks().flatten().to_numpy().reshape(shape) for c in ("feature", "threshold", "value")}
+        return rows.select(kept).append_column("load", pa.array(apply_forest(forest, predictors_of(rows))))
+
+    needed = rows.select(*dict.fromkeys([*kept, "load", *PREDICTORS]))
+    return needed.groupBy("region").cogroup(forests.groupBy("region")).applyInArrow(one, schema)
 
 
 def predict_regions(
@@ -105,33 +112,22 @@ def predict_regions(
 ) -> tuple[dict[str, str | None], list[str]]:
     """Score each region's rows with its own stored forest, and write them in new folders under ``out``.
 
-    Returns each region's error, None for success, and the folders. Many regions are
-    written by one job; if it fails, each of them gets its own, so that a model that
-    can't be read or applied fails its region alone.
+    Returns each region's error, None for success, and the folders. One job writes all
+    regions; if it fails, each half gets its own, and so on, so that a model that can't be
+    read or applied fails its region alone.
     """
     errors: dict[str, str | None] = dict.fromkeys(paths)
     folders: list[str] = []
-
-    def attempt(region: str, work):
+    waiting = [list(paths)]
+    while waiting:
+        regions = waiting.pop()
+        folder = f"{out}/regions-{len(folders)}-{len(waiting)}-{len(regions)}"
         try:
-            return work()
+            predict_rows({r: paths[r] for r in regions}, rows, carried).write.parquet(folder)
+            folders.append(folder)
         except Exception as exc:
-            errors[region] = f"predicting failed: {type(exc).__name__}: {exc}"
-
-    def scored(region: str) -> DataFrame | None:
-        return attempt(region, lambda: predict_rows(paths[region], rows.where(F.col("region") == region), carried))
-
-    def write(predictions: DataFrame, name: str) -> None:
-        predictions.coalesce(1).write.parquet(f"{out}/{name}")
-        folders.append(f"{out}/{name}")
-
-    for number, regions in enumerate(batched(paths, SCORED_TOGETHER)):
-        parts = {r: part for r, part in zip(regions, in_parallel(rows.sparkSession, scored, regions)) if part is not None}
-        if not parts:
-            continue
-        try:
-            write(reduce(DataFrame.unionByName, parts.values()), f"regions-{number}")
-        except Exception:
-            for i, (region, part) in enumerate(parts.items()):
-                attempt(region, lambda: write(part, f"regions-{number}-{i}"))
+            if len(regions) == 1:
+                errors[regions[0]] = f"predicting failed: {type(exc).__name__}: {exc}"
+            else:
+                waiting += [regions[: len(regions) // 2], regions[len(regions) // 2 :]]
     return errors, folders

@@ -25,7 +25,7 @@ from gridcast import schemas
 from gridcast.functions.timecols import micros_lit
 from gridcast.functions.window import ForecastWindow, forecast_window, from_micros, window_from_data
 from gridcast.operators.align import conflicting_regions
-from gridcast.operators.forest import complete_rows, predict_regions, train_forests, training_summary
+from gridcast.operators.forest import FOLDER, complete_rows, predict_regions, train_forests, training_summary
 from gridcast.operators.keys import assert_unique
 from gridcast.plans.grid import WindowInputs, features_of, inputs_from
 from gridcast.plans.store import (
@@ -167,9 +167,9 @@ def build_step(spark: SparkSession, state: ForecastState, x: WindowInputs, resul
         _log(result, STEP_FEATURES, r, CONFLICT_ERROR if r in bad else None)
 
 
-def model_path(spark: SparkSession, state: ForecastState, region: str, w: ForecastWindow) -> str:
-    start = from_micros(w.score_start_us).strftime("%Y-%m-%dT%H-%M-%S")
-    return f"{partition_folder(spark, state.models, 'region', region)}/start={start}/forest"
+def model_folder(state: ForecastState, w: ForecastWindow) -> str:
+    """Where the models of one window go, each region's in a partition of its own."""
+    return f"{state.models}/start={from_micros(w.score_start_us).strftime('%Y-%m-%dT%H-%M-%S')}"
 
 
 def train_step(spark: SparkSession, state: ForecastState, result: TickResult) -> None:
@@ -177,26 +177,19 @@ def train_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
     w = result.window
     if not result.built:
         return
+    built = spark.createDataFrame([(r,) for r in result.built], "region string")
     history = state.read_features(spark).where(F.col("ts") < w.score_start())
-    train = complete_rows(history)
-    summary = training_summary(train.where(F.col("region").isin(result.built))).checkpoint()
-    counts = {r["region"]: r["n_train_rows"] for r in summary.collect()}
-    trainable = [r for r in result.built if counts.get(r, 0) > 0]
-    outcomes = train_forests(
-        lambda r: complete_rows(history.where(F.col("region") == r)).select("ts", "load", *schemas.PREDICTORS),
-        trainable,
-        lambda r: model_path(spark, state, r, w),
-    )
-    errors = {o.region: o.error for o in outcomes if o.error}
+    train = complete_rows(history).join(F.broadcast(built), "region", "left_semi")
+    summary = training_summary(train).checkpoint()
+    trainable = {r["region"] for r in summary.select("region").collect()}
+    folder = model_folder(state, w)
+    errors = train_forests(train, folder) if trainable else {}
     for r in result.built:
-        if r not in counts or counts[r] == 0:
-            _log(result, STEP_TRAINING, r, NO_TRAINING_ROWS_ERROR)
-        else:
-            _log(result, STEP_TRAINING, r, errors.get(r))
-    result.trained = [o.region for o in outcomes if o.error is None]
+        _log(result, STEP_TRAINING, r, errors.get(r) if r in trainable else NO_TRAINING_ROWS_ERROR)
+    result.trained = [r for r in result.built if r in trainable and r not in errors]
     start = from_micros(w.score_start_us)
     registered = spark.createDataFrame(
-        [(r, start, model_path(spark, state, r, w)) for r in result.trained], schemas.MODEL_REGISTRY
+        [(r, start, partition_folder(spark, folder, FOLDER, r)) for r in result.trained], schemas.MODEL_REGISTRY
     )
     if result.trained:
         merge_into_day_table(

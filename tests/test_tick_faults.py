@@ -26,11 +26,11 @@ def test_tick_isolates_a_broken_model_and_ignores_the_local_zone(spark, sf0001,
         load_model = forest.predict_rows
         broken = []
 
-        def fail_once(path, rows, carried=()):  # the first region's model can't be read
-            if not broken or broken[0] == path:
-                broken[:] = [path]
+        def fail_once(paths, rows, carried=()):  # the first region's model can't be read
+            broken[:] = broken or list(paths.values())[:1]
+            if broken[0] in paths.values():
                 raise OSError("unreadable model " + "x" * 5000)
-            return load_model(path, rows, carried)
+            return load_model(paths, rows, carried)
 
         monkeypatch.setattr(forest, "predict_rows", fail_once)
         result = run_tick(spark, state, cd, ct)
