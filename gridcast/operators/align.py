@@ -25,6 +25,9 @@ from gridcast.functions.window import ForecastWindow, between, slot_sequence
 
 KIND_SLOT, KIND_LOAD, KIND_TEMP = 0, 1, 2
 
+# A task sorts the year of so many regions about, however many regions there are.
+REGIONS_PER_TASK = 4
+
 
 def history_rows(cd: DataFrame, w: ForecastWindow) -> DataFrame:
     """CD rows with ``start <= ts <= end``, any minute."""
@@ -79,6 +82,13 @@ def align_hourly(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWi
     )
 
 
+def by_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Rows dealt by region, to more tasks than usual where there are many regions."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = regions.count() // REGIONS_PER_TASK
+    return rows.repartition(wanted, "region") if wanted > usual else rows.repartition("region")
+
+
 def densify(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWindow) -> DataFrame:
     """Every region's slots from ``start`` to ``score_end`` with aligned load and temperature.
 
@@ -108,9 +118,7 @@ def densify(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWindow)
     )
     kind = F.col("kind")
     per_slot = (
-        slots.unionByName(loads)
-        .unionByName(temps)
-        .repartition("region")
+        by_region(slots.unionByName(loads).unionByName(temps), regions)
         .groupBy("region", "ts")
         .agg(
             F.max(kind == KIND_SLOT).alias("is_slot"),
@@ -121,13 +129,13 @@ def densify(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWindow)
         )
     )
     by_hour = Window.partitionBy("region", hour_floor("ts"))
-    by_region = Window.partitionBy("region")
+    of_region = Window.partitionBy("region")
     hourly = per_slot.select(
         "*",
         F.sum("n_temp").over(by_hour).alias("n_temp_hour"),
         F.max("temp_value").over(by_hour).alias("temp_hour"),
     )
-    marked = hourly.select("*", (F.max("n_temp_hour").over(by_region) >= 2).alias("conflict"))
+    marked = hourly.select("*", (F.max("n_temp_hour").over(of_region) >= 2).alias("conflict"))
     is_horizon = F.col("ts") >= w.score_start()
     paired = (F.col("has_load_row") | is_horizon) & (F.col("n_temp_hour") >= 1)
     return marked.where(F.col("is_slot")).select(
