@@ -20,7 +20,7 @@ from gridcast.plans.forecast import stored_inputs
 from gridcast.plans.grid import inputs_from
 from gridcast.plans.tick import STORED_FEATURES, TickResult, build_step, empty_state, score_step, train_step
 from gridcast.schemas import LAGS
-from gridcast.session import checkpoint_root, use_utc
+from gridcast.session import checkpoint_root, prepare
 from gridcast.sources.tables import read_parquet
 
 DAY_AHEAD = "region string, ts timestamp, lead int, temperature double, lag24 double, load double"
@@ -45,7 +45,7 @@ def forecast_ahead(spark: SparkSession, cd: DataFrame, ct: DataFrame, hours: int
     load (the prediction). A region that fails anywhere has no rows. Works on tables of its
     own, so no stored forecast or model changes.
     """
-    use_utc(spark)
+    prepare(spark)
     checkpoint_root(spark)
     window = window_from_data(cd)
     window = replace(window, score_end_us=window.end_us + hours * HOUR_MICROS)

@@ -26,7 +26,7 @@ from gridcast.plans.feeds import (
     store_temperature,
 )
 from gridcast.plans.store import merge_into_day_table, read_day_table, write_table
-from gridcast.session import new_run_folder, use_utc
+from gridcast.session import new_run_folder, prepare
 from gridcast.sources.seeds import LOAD_SEED, WEATHER_SEED, parse_seed
 from gridcast.sources.seeds import seed_key_violations as file_key_violations
 from gridcast.sources.tables import read_table
@@ -41,7 +41,7 @@ JITTER_SEED = 0
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare(spark)
     return read_table(spark, data_dir, "seed_lines")
 
 

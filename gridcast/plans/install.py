@@ -11,7 +11,7 @@ from gridcast import schemas
 from gridcast.functions.window import to_micros
 from gridcast.plans.history import backfill, load_target_us, weather_target_us, write_seed
 from gridcast.plans.tick import PREDICTIONS, ForecastState, TickResult, empty_state, run_tick
-from gridcast.session import new_run_folder, use_utc
+from gridcast.session import new_run_folder, prepare
 from gridcast.sources.seeds import LOAD_SEED, WEATHER_SEED, SeedFormat, parse_seed, read_seed_text
 
 
@@ -32,7 +32,7 @@ def install(
     Each call makes a new deployment in a folder of its own, so an installation that
     failed half-way is simply run again.
     """
-    use_utc(spark)
+    prepare(spark)
     loads = seed_from_file(spark, load_file, LOAD_SEED, "demand-seed", schemas.DEMAND_SEED)
     temperatures = seed_from_file(spark, weather_file, WEATHER_SEED, "temperature-seed", schemas.TEMPERATURE_SEED)
     tables = new_run_folder(spark, "installed-feeds")

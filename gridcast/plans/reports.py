@@ -27,7 +27,7 @@ from gridcast.plans.feeds import (
     screened_load,
     screened_weather,
 )
-from gridcast.session import new_run_folder, use_utc
+from gridcast.session import new_run_folder, prepare
 from gridcast.sources.tables import read_table
 
 # Readings that arrive more than this many minutes after their slot are late.
@@ -49,7 +49,7 @@ def _readings(valid: DataFrame) -> DataFrame:
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region of the valid load feed: rows, readings, NULLs, off-grid, multi-reported
     and late readings, the on-grid span and the slots in it never reported."""
-    use_utc(spark)
+    prepare(spark)
     readings = _readings(screened_load(spark, data_dir)[0])
     late = F.unix_micros("received_at") - F.unix_micros("ts") > F.lit(LATE_MINUTES * 60_000_000)
     per_key = readings.groupBy("region", "ts").agg(
@@ -77,7 +77,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region of the valid temperature feed: readings, NULLs, off-hour and
     multi-reported hours, forecast readings, the on-hour span and its missing hours."""
-    use_utc(spark)
+    prepare(spark)
     readings = _readings(screened_weather(spark, data_dir)[0])
     per_key = readings.groupBy("region", "ts").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -102,7 +102,7 @@ def weather_feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: approximate median, 95th and 99th percentile of arrival delay
     (seconds), with the exact count and maximum."""
-    use_utc(spark)
+    prepare(spark)
     readings = screened_load(spark, data_dir)[0].dropDuplicates(["reading_id"])
     delay = readings.select("region", seconds_between("received_at", "ts").alias("delay"))
     q = F.percentile_approx("delay", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
@@ -133,7 +133,7 @@ def load_distribution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def late_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots whose readings carry at least two different loads (NULL is a value of
     its own), with the first and the final report."""
-    use_utc(spark)
+    prepare(spark)
     readings = screened_load(spark, data_dir)[0].dropDuplicates(["reading_id"])
     order = F.struct("received_at", "reading_id")
     out = readings.groupBy("region", "ts").agg(
@@ -183,7 +183,7 @@ def forecast_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_skill_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error against that of a flat forecast at the region's window mean."""
-    use_utc(spark)
+    prepare(spark)
     cd = current_demand(spark, data_dir)
     w = window_from_data(cd)
     means = (
@@ -204,7 +204,7 @@ def forecast_skill_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region of current demand: how many of the 24 horizon slots are published."""
-    use_utc(spark)
+    prepare(spark)
     cd = current_demand(spark, data_dir)
     w = window_from_data(cd)
     fc = read_table(spark, data_dir, "published_forecasts")
@@ -226,7 +226,7 @@ def published_forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame
 
 def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension keyed by the feeds' region text, marking regions with readings."""
-    use_utc(spark)
+    prepare(spark)
     info = read_table(spark, data_dir, "region_info")
     with_readings = regions_of(current_demand(spark, data_dir)).select("region", F.lit(True).alias("_r"))
     keyed = info.select(F.col("region_id").cast("string").alias("region"), "*")
@@ -241,7 +241,7 @@ def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: stored versions, their span, ticks in it without a version, longest path."""
-    use_utc(spark)
+    prepare(spark)
     reg = read_table(spark, data_dir, "model_registry")
     out = reg.groupBy("region").agg(
         F.count(F.lit(1)).alias("n_versions"),
@@ -261,7 +261,7 @@ def stale_model_report(spark: SparkSession, data_dir: str, ticks: int = 4) -> Da
 
     A forecast looks up the model of exactly its window, so these regions are about to fail.
     """
-    use_utc(spark)
+    prepare(spark)
     demand = current_demand(spark, data_dir)
     start = window_from_data(demand).score_start()
     sites = [
@@ -285,7 +285,7 @@ def current_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     paths of stored models that no kept version uses are written beside the registry, as
     ``unused_models``, for whoever owns that storage to delete; this job deletes nothing.
     """
-    use_utc(spark)
+    prepare(spark)
     registry = read_table(spark, data_dir, "model_registry").select("region", "start_time", "model_path").distinct()
     newest = registry.groupBy("region").agg(F.max("start_time").alias("newest"))
     last_slot = F.col("start_time") + F.expr(f"INTERVAL {15 * (FORECAST_SLOTS - 1)} MINUTES")
@@ -304,7 +304,7 @@ def current_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where a stored model has no successful training step, or the reverse."""
-    use_utc(spark)
+    prepare(spark)
     reg = read_table(spark, data_dir, "model_registry").select(
         "region", F.col("start_time").alias("tick"), F.lit(True).alias("_model")
     ).distinct()
@@ -328,7 +328,7 @@ def _with_step_names(spark: SparkSession, data_dir: str, df: DataFrame) -> DataF
 
 def run_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and step: runs, failures, cut-off runs and the latest failure."""
-    use_utc(spark)
+    prepare(spark)
     log = read_table(spark, data_dir, "run_log")
     failed = F.col("success_flag") == -1
     last = F.max_by(
@@ -352,7 +352,7 @@ def run_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every region and step, the outcome of its most recent run."""
-    use_utc(spark)
+    prepare(spark)
     log = read_table(spark, data_dir, "run_log")
     latest = log.groupBy("region", "step").agg(
         F.max_by(F.struct("ts", "run_ts", "success_flag", "error_message"), F.struct("run_ts", "ts")).alias("_r")
@@ -365,7 +365,7 @@ def latest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consecutive_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive 15-minute ticks in which a region's step kept failing."""
-    use_utc(spark)
+    prepare(spark)
     log = read_table(spark, data_dir, "run_log")
     outcome = log.groupBy("region", "step", "ts").agg(
         F.max_by("success_flag", "run_ts").alias("outcome")

@@ -10,7 +10,7 @@ from gridcast.functions.timecols import SLOT_MICROS, SLOT_MINUTES, add_minutes,
 from gridcast.functions.window import latest_micros
 from gridcast.plans.feeds import CURRENT_DEMAND_SQL, current_demand, current_demand_of, screened_load
 from gridcast.plans.store import copy_as_day_table, day_of, read_day_table
-from gridcast.session import new_run_folder, use_utc
+from gridcast.session import new_run_folder, prepare
 
 # Shorter gaps are no outages.
 OUTAGE_SLOTS = 4
@@ -56,7 +56,7 @@ def outages(cd: DataFrame, end_us: int, min_slots: int = OUTAGE_SLOTS) -> DataFr
 
 def load_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of an hour or more in which a region's load is missing."""
-    use_utc(spark)
+    prepare(spark)
     valid, _ = screened_load(spark, data_dir)
     latest = latest_micros(valid)
     end_us = 0 if latest is None else latest - latest % SLOT_MICROS
@@ -88,7 +88,7 @@ def judged_loads(cd: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
 
 def load_spike_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the demand table with impossible loads blanked; returns these loads and the reasons."""
-    use_utc(spark)
+    prepare(spark)
     path = f"{new_run_folder(spark, 'screened-demand')}/current"
     copy_as_day_table(judged_loads(current_demand(spark, data_dir)).select(*SCREENED_DEMAND.fieldNames()), path)
     return (
