@@ -91,13 +91,12 @@ def merge_into_day_table(
 
 def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
     """Replace the partitions present in ``df``; other partitions stay."""
-    (
-        df.hint("rebalance", part)  # a large partition becomes several tasks and files
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
+    write_partitions(df.hint("rebalance", part), path, part)  # a large partition becomes several tasks and files
+
+
+def write_partitions(df: DataFrame, path: str, part: str) -> None:
+    """As ``overwrite_partitions``, with the rows written by the tasks that hold them."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
 def copy_as_day_table(df: DataFrame, path: str, ts: str = "ts") -> None:
@@ -114,14 +113,14 @@ def partition_folder(spark: SparkSession, path: str, part: str, value: str) -> s
 def replace_partitions(
     spark: SparkSession, path: str, rows: DataFrame, part: str, values: Sequence[str], schema: StructType
 ) -> None:
-    """Replace the partitions ``values`` of ``part`` with ``rows``.
+    """Replace the partitions ``values`` of ``part`` with ``rows``, which are dealt to tasks by ``part`` already.
 
     Partitions holding new rows are overwritten dynamically; a listed value
     without new rows is cleared explicitly (an empty overwrite of its folder),
     since a dynamic overwrite only touches the partitions it writes.
     """
     seen = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
-    overwrite_partitions(rows.observe(seen, F.collect_set(part).alias("values")), path, part)
+    write_partitions(rows.observe(seen, F.collect_set(part).alias("values")), path, part)
     present = set(seen.get["values"] or [])
     others = [f for f in schema.fieldNames() if f != part]
     empty = spark.createDataFrame([], StructType([schema[f] for f in others]))

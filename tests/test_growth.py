@@ -23,3 +23,9 @@ def test_shuffled_rows_are_dealt_to_many_parts(spark):
     newest = newest_per_key(readings(spark), ["region", "ts"])
     assert newest.count() == 40
     assert f", {SHUFFLE_PARTS})" in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_regions_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    rows = readings(spark).select("region", "load").repartition(3)
+    replace_partitions(spark, f"{tmp_path}/t", rows, "region", ["a"], rows.schema)
+    assert len(list((tmp_path / "t" / "region=a").glob("*.parquet"))) == 3
