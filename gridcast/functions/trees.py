@@ -45,22 +45,27 @@ def _grow(bins: np.ndarray, load: np.ndarray, max_depth: int, rng: np.random.Gen
         if depth == max_depth or not len(node):
             break
         tried = rng.random((width, n_features)).argsort(axis=1)[:, : -(-n_features // 3)]
-        best, flat, rows = np.full(width, least_gain), bins.ravel(), np.arange(len(node)) * n_features
+        best, flat, rows, cells = np.full(width, least_gain), bins.ravel(), np.arange(len(node)) * n_features, node * MAX_BINS
+        whole = (s**2 / np.maximum(n, 1))[:, None]
         for f in tried.T:
-            cell = node * MAX_BINS + flat.take(rows + f.take(node))
+            # All places are valid; with "clip" numpy spares a copy that it makes to be able to raise.
+            cell = cells + flat.take(rows + f.take(node, mode="clip"), mode="clip")
             left_n = np.bincount(cell, weight, width * MAX_BINS).reshape(width, MAX_BINS).cumsum(axis=1)
             left_s = np.bincount(cell, total, width * MAX_BINS).reshape(width, MAX_BINS).cumsum(axis=1)
             right_n, right_s = n[:, None] - left_n, s[:, None] - left_s
-            gain = left_s**2 / np.maximum(left_n, 1) + right_s**2 / np.maximum(right_n, 1) - (s**2 / np.maximum(n, 1))[:, None]
+            gain = left_s**2 / np.maximum(left_n, 1) + right_s**2 / np.maximum(right_n, 1) - whole
             gain[(left_n == 0) | (right_n == 0)] = 0
             at = gain.argmax(axis=1)
             gain = gain[np.arange(width), at]
             better = np.flatnonzero(gain > best)
             best[better] = gain[better]
             feature[first + better], split[first + better] = f[better], at[better]
-        goes_on = feature[first + node] >= 0
-        node, bins, weight, total = node[goes_on], bins[goes_on], weight[goes_on], total[goes_on]
-        right = bins[np.arange(len(node)), feature[first + node]] > split[first + node]
+        chosen = feature[first : first + width].take(node, mode="clip")
+        goes_on = chosen >= 0
+        if not goes_on.all():
+            node, bins, weight, total, chosen = node[goes_on], bins[goes_on], weight[goes_on], total[goes_on], chosen[goes_on]
+            flat, rows = bins.ravel(), rows[: len(node)]
+        right = flat.take(rows + chosen, mode="clip") > split[first : first + width].take(node, mode="clip")
         node = 2 * node + right
     return feature, split, value
 

@@ -82,10 +82,10 @@ def align_hourly(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWi
     )
 
 
-def by_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
-    """Rows dealt by region, to more tasks than usual where there are many regions."""
+def by_region(rows: DataFrame, regions: DataFrame | int) -> DataFrame:
+    """Rows dealt by region, to more tasks than usual where there are many regions. These may be given by number."""
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = regions.count() // REGIONS_PER_TASK
+    wanted = (regions if isinstance(regions, int) else regions.count()) // REGIONS_PER_TASK
     return rows.repartition(wanted, "region") if wanted > usual else rows.repartition("region")
 
 

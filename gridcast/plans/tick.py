@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField, StructType
 from gridcast import schemas
 from gridcast.functions.timecols import micros_lit
 from gridcast.functions.window import ForecastWindow, forecast_window, from_micros, window_from_data
-from gridcast.operators.align import conflicting_regions
+from gridcast.operators.align import by_region, conflicting_regions
 from gridcast.operators.forest import FOLDER, complete_rows, predict_regions, train_forests, training_summary
 from gridcast.operators.keys import assert_unique
 from gridcast.plans.grid import WindowInputs, features_of, inputs_from
@@ -183,7 +183,7 @@ def train_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
     summary = training_summary(train).checkpoint()
     trainable = {r["region"] for r in summary.select("region").collect()}
     folder = model_folder(state, w)
-    errors = train_forests(train, folder) if trainable else {}
+    errors = train_forests(by_region(train, len(trainable)), folder) if trainable else {}
     for r in result.built:
         _log(result, STEP_TRAINING, r, errors.get(r) if r in trainable else NO_TRAINING_ROWS_ERROR)
     result.trained = [r for r in result.built if r in trainable and r not in errors]
