@@ -29,3 +29,16 @@ def test_regions_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
     rows = readings(spark).select("region", "load").repartition(3)
     replace_partitions(spark, f"{tmp_path}/t", rows, "region", ["a"], rows.schema)
     assert len(list((tmp_path / "t" / "region=a").glob("*.parquet"))) == 3
+
+
+def test_a_batch_updates_the_stream_state_once(spark, tmp_path, monkeypatch):
+    kept, merge = [], feeds.merge_into_day_table
+
+    def noted(spark, table, batch, *args, **kwargs):
+        kept.append(batch.is_cached)
+        merge(spark, table, batch, *args, **kwargs)
+
+    monkeypatch.setattr(feeds, "merge_into_day_table", noted)
+    readings(spark).coalesce(1).write.parquet(f"{tmp_path}/in")
+    counts = feeds.run_arrival_counts(spark, f"{tmp_path}/in", f"{tmp_path}/counts", f"{tmp_path}/progress")
+    assert counts.count() == 40 and kept and all(kept)
