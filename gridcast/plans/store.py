@@ -2,8 +2,8 @@
 
 * Current feed tables are partitioned by day (``day`` = ``yyyy-MM-dd`` of
   ``ts``). A merge rewrites only the days a batch touches, using dynamic
-  partition overwrite; the merged rows are checkpointed first so that the
-  rewrite never reads the files it replaces.
+  partition overwrite; the merged rows are written to a folder of their own first,
+  so that the rewrite never reads the files it replaces.
 * Tables rebuilt by a tick (features, forecasts, registry, run log) are
   written as a new folder per write. Rows that a write keeps are copied from
   the previous folder, so a failed region keeps its rows and nothing is
@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gridcast.functions.window import DAY
 from gridcast.operators.keys import merge_newest, newest_per_key, upsert
-from gridcast.session import checkpoint_root
+from gridcast.session import checkpoint_root, new_run_folder
 from gridcast.sources.tables import exists, read_parquet
 
 
@@ -86,7 +86,10 @@ def merge_into_day_table(
         return
     stored = read_parquet(spark, path, with_partition(schema)).where(F.col(DAY).isin(days))
     merged = merge_newest(stored, rows, keys, order) if order else upsert(stored, rows, keys)
-    overwrite_partitions(merged.checkpoint(), path, DAY)
+    # As Parquet they are computed once and stay small; a checkpoint computes them twice and keeps whole rows.
+    aside = new_run_folder(spark, "merged")
+    write_table(merged, aside)
+    overwrite_partitions(read_parquet(spark, aside, merged.schema), path, DAY)
 
 
 def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:

@@ -31,6 +31,16 @@ def test_regions_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
     assert len(list((tmp_path / "t" / "region=a").glob("*.parquet"))) == 3
 
 
+def test_a_merge_keeps_no_checkpoint(spark, tmp_path):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    rows = readings(spark).select(*schemas.CURRENT_DEMAND.fieldNames())
+    before = set(root.glob("rdd-*"))
+    for _ in range(2):
+        merge_into_day_table(spark, f"{tmp_path}/t", rows, schemas.CURRENT_DEMAND)
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 40
+    assert set(root.glob("rdd-*")) == before
+
+
 def test_a_batch_updates_the_stream_state_once(spark, tmp_path, monkeypatch):
     kept, merge = [], feeds.merge_into_day_table
 
