@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.operators.keys import newest_per_key
 from gridcast.plans.store import merge_into_day_table, replace_partitions
-from gridcast.session import SHUFFLE_PARTS, checkpoint_root, prepare
+from gridcast.session import PART_BYTES, PART_CONFS, SHUFFLE_PARTS, checkpoint_root, prepare
 from gridcast.streaming import feeds
 
 
@@ -25,6 +26,24 @@ def test_shuffled_rows_are_dealt_to_many_parts(spark):
     assert f", {SHUFFLE_PARTS})" in newest._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("asked, used", [("128m", PART_BYTES), ("1m", 1 << 20)])
+def test_a_task_reads_a_small_part(spark, tmp_path, asked, used):
+    before = {conf: spark.conf.get(conf) for conf in PART_CONFS}
+    rows, path = spark.range(6_000_000).selectExpr("xxhash64(id) AS x"), f"{tmp_path}/t"
+    try:
+        for conf in PART_CONFS:
+            spark.conf.set(conf, asked)
+        prepare(spark)
+        rows.coalesce(1).write.parquet(path)
+        size = sum(f.stat().st_size for f in (tmp_path / "t").glob("*.parquet"))
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= size / used > 5
+        rows.hint("rebalance").write.parquet(f"{path}-dealt")
+        assert len(list((tmp_path / "t-dealt").glob("*.parquet"))) >= size / used
+    finally:
+        for conf, value in before.items():
+            spark.conf.set(conf, value)
+
+
 def test_regions_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
     rows = readings(spark).select("region", "load").repartition(3)
     replace_partitions(spark, f"{tmp_path}/t", rows, "region", ["a"], rows.schema)
