@@ -7,9 +7,9 @@ hour has no temperature row is dropped, as is a history slot without a load
 row; both end up as gaps on the grid and are filled from the day before or
 from the window mean.
 
-The densified grid is built in one shuffle: grid slots, load rows and
+The densified grid is built in one shuffle: regions, load rows and
 temperature rows are unioned and hash-partitioned by region once, and every
-later step (grouping by slot, the per-hour and per-region windows, lags and
+later step (making the slots, grouping by slot, the per-hour and per-region windows, lags and
 row numbers) runs inside that partitioning. A region's partition holds at
 most the window's slots plus its temperature hours, however many raw
 readings the region sends.
@@ -97,9 +97,9 @@ def densify(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWindow)
     ``conflict`` marks every row of a region with two temperature rows in one
     hour of the window; callers leave those regions out.
     """
-    slots = regions.select(
+    starts = regions.select(
         "region",
-        F.explode(slot_sequence(w, w.start_us, w.score_end_us)).alias("ts"),
+        F.lit(None).cast("timestamp").alias("ts"),
         F.lit(KIND_SLOT).alias("kind"),
         F.lit(None).cast("double").alias("value"),
         F.lit(0).cast("long").alias("n_temp"),
@@ -117,8 +117,11 @@ def densify(cd: DataFrame, ct: DataFrame, regions: DataFrame, w: ForecastWindow)
         .select("region", "ts", F.lit(KIND_TEMP).alias("kind"), "value", "n_temp")
     )
     kind = F.col("kind")
+    # The slots are made by the tasks that hold the regions: one row for each region is dealt, not a year of them.
+    times = F.when(kind == KIND_SLOT, slot_sequence(w, w.start_us, w.score_end_us)).otherwise(F.array("ts"))
     per_slot = (
-        by_region(slots.unionByName(loads).unionByName(temps), regions)
+        by_region(starts.unionByName(loads).unionByName(temps), regions)
+        .withColumn("ts", F.explode(times))
         .groupBy("region", "ts")
         .agg(
             F.max(kind == KIND_SLOT).alias("is_slot"),
