@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField
 from gridcast import schemas
 from gridcast.functions.timecols import SLOT_MICROS
 from gridcast.functions.window import forecast_window, latest_micros, slot_sequence
-from gridcast.operators.align import conflicting_regions, impute_seasonal
+from gridcast.operators.align import by_region, conflicting_regions, impute_seasonal
 from gridcast.operators.forest import complete_rows
 from gridcast.operators.pooled import fit_pooled, load_levels, predict_pooled
 from gridcast.plans.feeds import store_demand, store_temperature
@@ -245,15 +245,15 @@ def expected_feature_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     x = window_inputs(spark, data_dir)
     latest = latest_micros(x.cd)
+    windows = [forecast_window(latest - SLOT_MICROS), forecast_window(latest)]
     builds = [
-        x.regions.join(conflicting_regions(x.ct, w), "region", "left_anti").select(
-            "region",
-            F.struct(w.end().alias("built_end"), slot_sequence(w, w.start_us, w.score_end_us).alias("slots")).alias("build"),
-        )
-        for w in map(forecast_window, (latest - SLOT_MICROS, latest))
+        x.regions.join(conflicting_regions(x.ct, w), "region", "left_anti").select("region", w.end().alias("built_end"))
+        for w in windows
     ]
-    newest = builds[0].unionByName(builds[1]).groupBy("region").agg(F.max_by("build", "build.built_end").alias("build"))
-    return newest.select("region", F.explode("build.slots").alias("ts"), "build.built_end")
+    newest = builds[0].unionByName(builds[1]).groupBy("region").agg(F.max("built_end").alias("built_end"))
+    earlier, later = (slot_sequence(w, w.start_us, w.score_end_us) for w in windows)
+    slots = F.when(F.col("built_end") == windows[1].end(), later).otherwise(earlier)
+    return by_region(newest, x.regions).select("region", F.explode(slots).alias("ts"), "built_end")
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
