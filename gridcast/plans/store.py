@@ -37,8 +37,12 @@ def with_partition(schema: StructType, part: str = DAY) -> StructType:
     return StructType(list(schema.fields) + [StructField(part, StringType(), True)])
 
 
+# Smaller by a quarter to a third than Spark's usual codec, at the same speed.
+CODEC = "zstd"
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", CODEC)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -73,33 +77,35 @@ def merge_into_day_table(
     ``order`` over both sides), so merging the same batch again, or batches in
     another order, gives the same table. With ``order=None`` it is an upsert:
     the batch row replaces the stored row, NULLs included. Only the days
-    present in the batch are read and rewritten.
+    present in the batch are read and rewritten. Rows are dealt by day, which all rows of a
+    key share, so one shuffle serves both the merge and the write.
     """
     checkpoint_root(spark)
     rows = batch.select(*schema.fieldNames()).withColumn(DAY, day_of(ts))
     if not exists(spark, path):
-        first = newest_per_key(rows, keys, order, out=rows.columns) if order else rows
-        write_table(first.hint("rebalance", DAY), path, [DAY])
+        first = newest_per_key(rows, keys, order, rows.columns, DAY) if order else rows.hint("rebalance", DAY)
+        write_table(first, path, [DAY])
         return
     days = [r[0] for r in rows.select(DAY).distinct().collect()]
     if not days:
         return
     stored = read_parquet(spark, path, with_partition(schema)).where(F.col(DAY).isin(days))
-    merged = merge_newest(stored, rows, keys, order) if order else upsert(stored, rows, keys)
+    merged = merge_newest(stored, rows, keys, order, DAY) if order else upsert(stored, rows, keys, DAY)
     # As Parquet they are computed once and stay small; a checkpoint computes them twice and keeps whole rows.
     aside = new_run_folder(spark, "merged")
-    write_table(merged, aside)
-    overwrite_partitions(read_parquet(spark, aside, merged.schema), path, DAY)
-
-
-def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
-    """Replace the partitions present in ``df``; other partitions stay."""
-    write_partitions(df.hint("rebalance", part), path, part)  # a large partition becomes several tasks and files
+    write_table(merged, aside, [DAY])
+    # A file holds rows of one day, so they go into the table as they are read.
+    write_partitions(read_parquet(spark, aside, merged.schema), path, DAY)
 
 
-def write_partitions(df: DataFrame, path: str, part: str) -> None:
-    """As ``overwrite_partitions``, with the rows written by the tasks that hold them."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+def write_partitions(df: DataFrame, path: str, part: str, **options: str) -> None:
+    """Replace the partitions present in ``df``, written by the tasks that hold them; other partitions stay."""
+    (
+        df.write.mode("overwrite")
+        .options(partitionOverwriteMode="dynamic", compression=CODEC, **options)
+        .partitionBy(part)
+        .parquet(path)
+    )
 
 
 def copy_as_day_table(df: DataFrame, path: str, ts: str = "ts") -> None:
@@ -114,16 +120,17 @@ def partition_folder(spark: SparkSession, path: str, part: str, value: str) -> s
 
 
 def replace_partitions(
-    spark: SparkSession, path: str, rows: DataFrame, part: str, values: Sequence[str], schema: StructType
+    spark: SparkSession, path: str, rows: DataFrame, part: str, values: Sequence[str], schema: StructType, **options: str
 ) -> None:
     """Replace the partitions ``values`` of ``part`` with ``rows``, which are dealt to tasks by ``part`` already.
 
     Partitions holding new rows are overwritten dynamically; a listed value
     without new rows is cleared explicitly (an empty overwrite of its folder),
-    since a dynamic overwrite only touches the partitions it writes.
+    since a dynamic overwrite only touches the partitions it writes. ``options`` go to
+    the Parquet writer.
     """
     seen = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
-    write_partitions(rows.observe(seen, F.collect_set(part).alias("values")), path, part)
+    write_partitions(rows.observe(seen, F.collect_set(part).alias("values")), path, part, **options)
     present = set(seen.get["values"] or [])
     others = [f for f in schema.fieldNames() if f != part]
     empty = spark.createDataFrame([], StructType([schema[f] for f in others]))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast import schemas
-from gridcast.operators.keys import newest_per_key
+from gridcast.operators.keys import merge_newest, newest_per_key, upsert
 from gridcast.plans.store import merge_into_day_table, replace_partitions
 from gridcast.session import PART_BYTES, PART_CONFS, SHUFFLE_PARTS, checkpoint_root, prepare
 from gridcast.streaming import feeds
@@ -71,3 +71,16 @@ def test_a_batch_updates_the_stream_state_once(spark, tmp_path, monkeypatch):
     readings(spark).coalesce(1).write.parquet(f"{tmp_path}/in")
     counts = feeds.run_arrival_counts(spark, f"{tmp_path}/in", f"{tmp_path}/counts", f"{tmp_path}/progress")
     assert counts.count() == 40 and kept and all(kept)
+
+
+def test_a_merge_deals_its_rows_once(spark):
+    stored = spark.createDataFrame([("d", "a", 1), ("d", "b", 1), ("d", None, 1)], "day string, region string, load int")
+    rows = spark.createDataFrame([("d", "a", 2), ("d", None, 2), ("e", "a", 2)], stored.schema)
+    merged = upsert(stored, rows, ["region"], "day")
+    wanted = [("d", None, 1), ("d", None, 2), ("d", "a", 2), ("d", "b", 1), ("e", "a", 2)]
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(wanted, key=str)
+    newest = merge_newest(stored, rows, ["region"], ["load"], "day")
+    assert sorted(map(tuple, newest.collect()), key=str) == sorted(wanted[1:], key=str)
+    for df in (merged, newest):
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        assert plan.count("Exchange hashpartitioning") == 1
