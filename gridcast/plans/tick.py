@@ -50,6 +50,8 @@ STORED_FEATURES = schemas.StructType(
     list(schemas.FEATURES.fields) + [schemas.StructField("built_end", schemas.TS, True)]
 )
 
+# Loads hardly repeat within a region, so looking each up in a dictionary only takes time.
+FEATURES_FORMAT = {f"parquet.enable.dictionary#{c}": "false" for c in ("load", *schemas.LAG_COLUMNS)}
 
 PREDICTIONS = schemas.StructType(
     [
@@ -161,7 +163,8 @@ def build_step(spark: SparkSession, state: ForecastState, x: WindowInputs, resul
     if result.built:
         rows = features_of(x).withColumn("built_end", micros_lit(w.end_us))
         replace_partitions(
-            spark, state.features, rows.select(*STORED_FEATURES.fieldNames()), "region", result.built, STORED_FEATURES
+            spark, state.features, rows.select(*STORED_FEATURES.fieldNames()), "region", result.built, STORED_FEATURES,
+            **FEATURES_FORMAT,
         )
     for r in result.regions:
         _log(result, STEP_FEATURES, r, CONFLICT_ERROR if r in bad else None)
