@@ -25,6 +25,8 @@ FOREST_PARAMS = dict(n_trees=10, max_depth=8, seed=20240229)
 # greatest depth. Node i has the children 2i + 1 and 2i + 2; a leaf has the feature -1.
 FOREST = "region string, n_trees int, feature array<int>, threshold array<double>, value array<double>"
 
+NO_TRAINING_ROWS_ERROR = "training failed: no complete training row"
+
 # The partition column that gives each region's forest a folder of its own.
 FOLDER = "forest_of"
 
@@ -51,11 +53,13 @@ def training_summary(train: DataFrame) -> DataFrame:
     )
 
 
-def train_forests(train: DataFrame, folder: str, params: dict | None = None, fit: Callable = fit_region) -> dict[str, str]:
+def train_forests(
+    train: DataFrame, folder: str, params: dict | None = None, fit: Callable = fit_region, expected: Sequence[str] = ()
+) -> dict[str, str]:
     """Fit a forest for each region of ``train`` (complete training rows) and store it in a folder of its own.
 
     The folders are partitions of ``folder`` by FOLDER; those of other regions stay. Returns
-    the errors of the regions whose fit failed.
+    the errors of the regions whose fit failed, and of the ``expected`` ones without rows.
     """
     params = params or FOREST_PARAMS
 
@@ -76,9 +80,8 @@ def train_forests(train: DataFrame, folder: str, params: dict | None = None, fit
     )
     forests = train.select("region", "ts", "load", *PREDICTORS).groupBy("region").applyInArrow(one, f"{FOREST}, error string")
     seen = Observation()
-    failed = F.when(F.col("error").isNotNull(), F.struct("region", "error"))
     (
-        forests.observe(seen, F.collect_list(failed).alias("failed"))
+        forests.observe(seen, F.collect_list(F.struct("region", "error")).alias("fits"))
         .where(F.col("error").isNull())
         .select("*", F.col("region").alias(FOLDER))
         .drop("error")
@@ -87,7 +90,8 @@ def train_forests(train: DataFrame, folder: str, params: dict | None = None, fit
         .partitionBy(FOLDER)
         .parquet(folder)
     )
-    return {r["region"]: r["error"] for r in seen.get["failed"] or []}
+    fits = {r["region"]: r["error"] for r in seen.get["fits"] or []}
+    return {r: error for r, error in (dict.fromkeys(expected, NO_TRAINING_ROWS_ERROR) | fits).items() if error}
 
 
 def predict_rows(paths: dict[str, str], rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

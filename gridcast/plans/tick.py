@@ -43,7 +43,6 @@ STEP_FEATURES, STEP_TRAINING, STEP_PREDICTING = 1, 2, 3
 STEP_PUBLISHING = 4  # timed, but not in the run log
 
 CONFLICT_ERROR = "feature engineering failed: two temperature rows in one hour of the window"
-NO_TRAINING_ROWS_ERROR = "training failed: no complete training row"
 NO_MODEL_ERROR = "predicting failed: no model registered for this region and window"
 
 STORED_FEATURES = schemas.StructType(
@@ -176,20 +175,21 @@ def model_folder(state: ForecastState, w: ForecastWindow) -> str:
 
 
 def train_step(spark: SparkSession, state: ForecastState, result: TickResult) -> None:
-    """Step 2: fit and register one forest per built region with complete training rows."""
+    """Step 2: fit and register one forest per built region with complete training rows.
+
+    ``result.training`` is computed when it is read, from the features stored by then.
+    """
     w = result.window
     if not result.built:
         return
     built = spark.createDataFrame([(r,) for r in result.built], "region string")
     history = state.read_features(spark).where(F.col("ts") < w.score_start())
     train = complete_rows(history).join(F.broadcast(built), "region", "left_semi")
-    summary = training_summary(train).checkpoint()
-    trainable = {r["region"] for r in summary.select("region").collect()}
     folder = model_folder(state, w)
-    errors = train_forests(by_region(train, len(trainable)), folder) if trainable else {}
+    errors = train_forests(by_region(train, len(result.built)), folder, expected=result.built)
     for r in result.built:
-        _log(result, STEP_TRAINING, r, errors.get(r) if r in trainable else NO_TRAINING_ROWS_ERROR)
-    result.trained = [r for r in result.built if r in trainable and r not in errors]
+        _log(result, STEP_TRAINING, r, errors.get(r))
+    result.trained = [r for r in result.built if r not in errors]
     start = from_micros(w.score_start_us)
     registered = spark.createDataFrame(
         [(r, start, partition_folder(spark, folder, FOLDER, r)) for r in result.trained], schemas.MODEL_REGISTRY
@@ -199,7 +199,7 @@ def train_step(spark: SparkSession, state: ForecastState, result: TickResult) ->
             spark, state.registry, registered, schemas.MODEL_REGISTRY,
             keys=("region", "start_time"), order=None, ts="start_time",
         )
-    result.training = summary.join(
+    result.training = training_summary(train).join(
         registered.select("region", "start_time", "model_path"), "region", "inner"
     ).select("region", "start_time", "model_path", "n_train_rows", "label_min", "label_max")
 
@@ -277,6 +277,7 @@ def run_tick(
         cd, ct = (df.where(F.col("region").isin(list(regions))) for df in (cd, ct))
     x = inputs_from(cd, ct, w)
     result = TickResult(window=x.window, regions=sorted(r["region"] for r in x.regions.collect()))
+    x.regions = spark.createDataFrame([(r,) for r in result.regions], "region string")  # no step looks for them again
     steps = [
         lambda: build_step(spark, state, x, result),
         lambda: train_step(spark, state, result),

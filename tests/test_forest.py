@@ -44,3 +44,8 @@ def test_a_failing_fit_and_a_damaged_model_fail_their_region_alone(spark, tmp_pa
     errors, folders = forest.predict_regions(paths, rows, f"{tmp_path}/predicted")
     assert [r for r, error in errors.items() if error] == ["3"]
     assert {r.region for r in spark.read.parquet(*folders).select("region").distinct().collect()} == {"0", "2", "4"}
+
+
+def test_regions_without_rows_are_found_by_the_fit(spark, tmp_path):
+    errors = forest.train_forests(training_rows(spark, 1), f"{tmp_path}/models", expected=["0", "1"])
+    assert errors == {"1": forest.NO_TRAINING_ROWS_ERROR}
